@@ -139,7 +139,7 @@ def money2(c) -> Column:
     ``round`` on a double works on the value's shortest decimal form and rounds
     half up, which is the display rule of the tills.
     """
-    return F.round(zero_if_null(c), 2).cast("decimal(18,2)")
+    return F.round(zero_if_null(c), 2).try_cast("decimal(18,2)")
 
 
 def user_or_system(c="username") -> Column:

@@ -34,13 +34,17 @@ def chunked_running(df: DataFrame, keys: Sequence[str], chunk: Column, order: Se
         totals = framed.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_chunk_total"))
     else:
         frame = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = framed.withColumn("_local", F.sum(value).over(frame))
+        # As in SQL, a NULL value adds nothing to the running sum.
+        local = framed.withColumn("_local", F.coalesce(F.sum(value).over(frame), F.lit(0)))
         totals = framed.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_total"))
     before = Window.partitionBy(*keys).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk",
+    offsets = totals.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_chunk").alias("_o_chunk"),
                             F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, on=[*keys, "_chunk"], how="inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_chunk", "_local", "_offset")
+    # NULL keys form a group of their own, so match them null-safely.
+    cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [local["_chunk"] == offsets["_o_chunk"]]
+    joined = local.join(offsets, on=cond, how="inner")
+    drop = ["_chunk", "_local", "_offset", "_o_chunk", *[f"_o_{k}" for k in keys]]
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop(*drop)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",

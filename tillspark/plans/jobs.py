@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillspark.operators import customers, directory, inventory, orders, reports
+from tillspark.operators import audit, checkout, customers, directory, inventory, ledger, orders, reports
 from tillspark.session import use_utc
 from tillspark.sources.tables import Tables
 
@@ -209,3 +209,50 @@ def build_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Receipt content for every ticket."""
     t = _tables(spark, root)
     return directory.build_receipts(t.tickets, t.ticket_lines, t.small("branches"), t.shop_settings, t.shoppers)
+
+
+# Checkout queue
+
+def validate_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected checkout row with its first failing check."""
+    return checkout.validate_checkouts(_tables(spark, root).checkouts)
+
+
+def price_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Subtotal, rate, tax and total of every checkout recomputed from its lines."""
+    t = _tables(spark, root)
+    return checkout.price_checkouts(t.checkouts, t.small("branches"), t.small("staff"), t.shop_settings)
+
+
+def capture_line_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Every checkout line stamped with the product's cost at posting."""
+    t = _tables(spark, root)
+    return checkout.capture_line_costs(t.checkouts, t.products)
+
+
+def checkout_retry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout keys received more than once and whether the copies agree."""
+    return checkout.checkout_retry_report(_tables(spark, root).checkouts)
+
+
+# Stock and audit
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Balance before and after every stock movement of every product."""
+    t = _tables(spark, root)
+    return ledger.stock_ledger(ledger.stock_movements(t.tickets, t.ticket_lines, t.stock_adjustments))
+
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's adjustment history, newest first."""
+    return ledger.stock_history(_tables(spark, root).stock_adjustments)
+
+
+def recent_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred newest audit entries."""
+    return audit.recent_audit_log(_tables(spark, root).edit_logs, limit=100)
+
+
+def explode_audit_details(spark: SparkSession, root: str) -> DataFrame:
+    """Audit details split into one row per changed field."""
+    return audit.explode_audit_details(_tables(spark, root).edit_logs)
