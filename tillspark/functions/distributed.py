@@ -29,22 +29,27 @@ def chunked_running(df: DataFrame, keys: Sequence[str], chunk: Column, order: Se
     chunk_order = list(chunk_order) if chunk_order is not None else [F.col("_chunk").asc()]
     framed = df.withColumn("_chunk", chunk)
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    frame = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if value is None:
-        local = framed.withColumn("_local", F.row_number().over(local_w).cast("long"))
-        totals = framed.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_chunk_total"))
+        local = framed.withColumn("_local", F.row_number().over(local_w).cast("long")).withColumn("_local_n", F.lit(1))
+        totals = framed.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_chunk_total"),
+                                                      F.lit(1).alias("_chunk_n"))
     else:
-        frame = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        # As in SQL, a NULL value adds nothing to the running sum.
-        local = framed.withColumn("_local", F.coalesce(F.sum(value).over(frame), F.lit(0)))
-        totals = framed.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+        # As in SQL, NULL values add nothing; the sum is NULL while every value so far is NULL.
+        local = framed.withColumns({"_local": F.sum(value).over(frame), "_local_n": F.count(value).over(frame)})
+        totals = framed.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_total"),
+                                                      F.count(value).alias("_chunk_n"))
     before = Window.partitionBy(*keys).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_chunk").alias("_o_chunk"),
-                            F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"),
+                            F.coalesce(F.sum("_chunk_n").over(before), F.lit(0)).alias("_offset_n"))
     # NULL keys form a group of their own, so match them null-safely.
     cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [local["_chunk"] == offsets["_o_chunk"]]
     joined = local.join(offsets, on=cond, how="inner")
-    drop = ["_chunk", "_local", "_offset", "_o_chunk", *[f"_o_{k}" for k in keys]]
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop(*drop)
+    running = F.when(F.col("_offset_n") + F.col("_local_n") > 0,
+                     F.col("_offset") + F.coalesce(F.col("_local"), F.lit(0)))
+    drop = ["_chunk", "_local", "_local_n", "_offset", "_offset_n", "_o_chunk", *[f"_o_{k}" for k in keys]]
+    return joined.withColumn(out, running).drop(*drop)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
