@@ -204,3 +204,8 @@ SELECT id, CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END AS pr
        (price IS NULL OR isnan(price)) AS repaired
 FROM products
 """
+
+CATALOG_CSV_EXPORT_SQL = """
+SELECT p.id, p.name, p.sku, p.price, p.stock, c.name AS category_name
+FROM products p LEFT JOIN categories c ON c.id = p.category_id
+"""

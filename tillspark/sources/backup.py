@@ -21,6 +21,8 @@ from tillspark.sources.tables import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, UNIQU
 # Column names never written to a backup.
 SECRET_COLUMNS = ("password", "password_hash", "secret", "token")
 CORRUPT = "_corrupt_record"
+# Timestamps keep microseconds and their UTC offset in a backup.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _without_secrets(df: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def write_backup(tables: Mapping[str, DataFrame], path: str) -> None:
     """Write each table as JSON Lines under ``path/<table>``, NULLs as explicit nulls."""
     for name, df in tables.items():
         (_without_secrets(df).write.mode("errorifexists")
-         .option("ignoreNullFields", "false").json(f"{path.rstrip('/')}/{name}"))
+         .option("ignoreNullFields", "false").option("timestampFormat", TIMESTAMP_FORMAT).json(f"{path.rstrip('/')}/{name}"))
 
 
 def backup_summary(spark: SparkSession, path: str, names=STORED_TABLES) -> DataFrame:
@@ -70,20 +72,23 @@ def read_backup(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
     schema = SCHEMAS[name]
     try:
         raw = (spark.read.schema(_with_corrupt(schema)).option("mode", "PERMISSIVE")
+               .option("timestampFormat", TIMESTAMP_FORMAT)
                .option("columnNameOfCorruptRecord", CORRUPT).json(f"{folder.rstrip('/')}/*/{name}"))
     except AnalysisException:
         empty = spark.createDataFrame([], schema)
         return (empty.withColumn("_source_file", F.lit(None).cast("string"))
                 .withColumn("_order", F.lit(None).cast("struct<f:string,b:long,r:long>")),
                 spark.createDataFrame([], T.StructType([T.StructField("_source_file", T.StringType()),
+                                                        schema[PRIMARY_KEYS[name]],
                                                         T.StructField(CORRUPT, T.StringType())])))
     tagged = raw.select("*", F.col("_metadata.file_path").alias("_source_file"),
                         F.input_file_block_start().alias("_block"), F.monotonically_increasing_id().alias("_row"))
     tagged = tagged.withColumn("_order", F.struct(F.col("_source_file").alias("f"), F.col("_block").alias("b"),
                                                   F.col("_row").alias("r")))
-    # Spark refuses queries that touch only the corrupt-record column, so cache-free
-    # filtering keeps at least one schema column in the projection.
-    rejects = tagged.where(F.col(CORRUPT).isNotNull()).select("_source_file", CORRUPT)
+    # Spark refuses a query on raw JSON that reads only the corrupt-record
+    # column, so the rejects keep the primary key column too.
+    key = PRIMARY_KEYS[name]
+    rejects = tagged.where(F.col(CORRUPT).isNotNull()).select("_source_file", key, CORRUPT)
     rows = tagged.where(F.col(CORRUPT).isNull()).select(*schema.names, "_source_file", "_order")
     return rows, rejects
 
@@ -109,9 +114,9 @@ def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str
     for key in keys:
         taken = incoming.where(F.col(key).isNotNull()).select(key).distinct()
         survivors = survivors.join(taken, key, "left_anti")
-    return survivors.unionByName(kept)
+    return survivors.unionByName(kept).select(*cols)
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of ``after`` with no identical row in ``before`` (NULL equals NULL, NaN equals NaN)."""
-    return after.exceptAll(before)
+    return after.select(*before.columns).exceptAll(before)
