@@ -42,8 +42,13 @@ def write_csv(df: DataFrame, path: str, header: Sequence[tuple[str, str]]) -> No
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its schema; quoted line breaks are kept."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
+    """Read an export back with its schema; quoted line breaks are kept.
+
+    Only an unquoted empty field is NULL; a quoted empty field ``""`` reads
+    as the empty string it was written from.
+    """
+    return (spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true")
+            .option("nullValue", "\u0000").csv(path))
 
 
 def sales_csv_rows(tickets: DataFrame) -> DataFrame:
