@@ -28,9 +28,14 @@ def settings_snapshot(settings: DataFrame, keys=KNOWN_SETTINGS) -> DataFrame:
 
 
 def settings_value(settings: DataFrame) -> Column:
-    """The settings row as one struct-valued scalar subquery, evaluated once per query."""
-    snap = settings_snapshot(settings)
-    return snap.select(F.struct(*snap.columns)).scalar()
+    """All settings as one map-valued scalar subquery.
+
+    Project it once into a column (``df.withColumn("_shop", settings_value(s))``)
+    and read keys from that column, so the query runs one subquery; a missing
+    key gives NULL. A key stored twice keeps its largest value.
+    """
+    per_key = settings.where(F.col("key").isNotNull()).groupBy("key").agg(F.max("value").alias("value"))
+    return per_key.agg(F.map_from_entries(F.collect_list(F.struct("key", "value")))).scalar()
 
 
 def sales_for_viewers(staff: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -67,14 +72,14 @@ def _present(c: Column) -> Column:
 def build_receipts(tickets: DataFrame, lines: DataFrame, branches: DataFrame, settings: DataFrame,
                    shoppers: DataFrame) -> DataFrame:
     """Receipt content per ticket: store identity, tax rate, currency, customer, totals, tender."""
-    shop = settings_value(settings)
     br = branches.select(F.col("id").alias("branch_id"), F.col("name").alias("_b_name"),
                          F.col("address").alias("_b_address"), F.col("contact").alias("_b_contact"),
                          F.col("vat_id").alias("_b_vat"), F.col("tax_rate").alias("_b_rate"))
     cust = shoppers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
     counts = lines.groupBy(F.col("sale_id").alias("id")).agg(F.count(F.lit(1)).alias("line_count"))
     out = (tickets.join(br, "branch_id", "left").join(cust, "customer_id", "left")
-           .join(counts, "id", "left"))
+           .join(counts, "id", "left").withColumn("_shop", settings_value(settings)))
+    shop = F.col("_shop")
     discount = F.col("discount")
     return out.select(
         F.col("id").alias("sale_id"),

@@ -94,21 +94,17 @@ def check_order_events(tickets: DataFrame, events: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def apply_order_status(tickets: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply status events with last-write-wins per field, in ``seq`` order.
+def changed_by_events(tickets: DataFrame, checked: DataFrame) -> DataFrame:
+    """Tickets with at least one accepted event, with their new values and ``events_applied``.
 
-    ``status`` and ``preparation_status`` each take the last non-blank value
-    sent. Completer and completing branch change together, from the last
+    ``checked`` comes from :func:`check_order_events`. ``status`` and
+    ``preparation_status`` each take the last non-blank value sent (highest
+    ``seq``). Completer and completing branch change together, from the last
     event carrying both a status and a completer. One aggregation per sale
     picks each field by the highest qualifying ``seq``, so no sale's events
-    are gathered into one list.
-
-    Returns (changed tickets with ``events_applied``, rejected events, the
-    updated tickets table).
+    are gathered into a list.
     """
-    checked = check_order_events(tickets, events)
     accepted = checked.where(F.col("reason").isNull())
-    rejects = checked.where(F.col("reason").isNotNull()).select(*events.columns, "reason")
     has_status = ~is_blank("status")
     has_prep = ~is_blank("preparation_status")
     completes = has_status & F.col("completed_by").isNotNull()
@@ -118,22 +114,39 @@ def apply_order_status(tickets: DataFrame, events: DataFrame) -> tuple[DataFrame
                    F.max_by("preparation_status", F.when(has_prep, seq)).alias("_prep"),
                    F.max_by(F.struct("completed_by", "branch_id"), F.when(completes, seq)).alias("_done"),
                    F.count(F.lit(1)).alias("events_applied")))
-    base = tickets.withColumnRenamed("id", "sale_id")
-    changed = base.join(latest, "sale_id")
+    changed = tickets.withColumnRenamed("id", "sale_id").join(latest, "sale_id")
+    done = F.col("_done").isNotNull()
     new_cols = {
         "status": F.coalesce("_status", "status"),
         "preparation_status": F.coalesce("_prep", "preparation_status"),
-        "completed_by": F.when(F.col("_done").isNotNull(), F.col("_done.completed_by")).otherwise(F.col("completed_by")),
-        "completed_at_branch_id": F.when(F.col("_done").isNotNull(), F.col("_done.branch_id"))
-                                   .otherwise(F.col("completed_at_branch_id")),
+        "completed_by": F.when(done, F.col("_done.completed_by")).otherwise(F.col("completed_by")),
+        "completed_at_branch_id": F.when(done, F.col("_done.branch_id")).otherwise(F.col("completed_at_branch_id")),
     }
-    changed = changed.withColumns(new_cols).withColumnRenamed("sale_id", "id")
-    summary = changed.select("id", "status", "preparation_status", "completed_by", "completed_at_branch_id",
-                             "events_applied")
-    table_cols = tickets.columns
-    updated = (tickets.join(changed.select("id"), "id", "left_anti")
-               .unionByName(changed.select(*table_cols)))
-    return summary, rejects, updated
+    return (changed.withColumns(new_cols).withColumnRenamed("sale_id", "id")
+            .select(*tickets.columns, "events_applied"))
+
+
+def apply_order_status(tickets: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply status events with last-write-wins per field, in ``seq`` order.
+
+    Returns (changed tickets' new values with ``events_applied``, rejected
+    events with a reason, the updated tickets table).
+    """
+    checked = check_order_events(tickets, events)
+    rejects = checked.where(F.col("reason").isNotNull()).select(*events.columns, "reason")
+    changed = changed_by_events(tickets, checked)
+    return status_summary(changed), rejects, with_changes(tickets, changed)
+
+
+def status_summary(changed: DataFrame) -> DataFrame:
+    return changed.select("id", "status", "preparation_status", "completed_by", "completed_at_branch_id",
+                          "events_applied")
+
+
+def with_changes(tickets: DataFrame, changed: DataFrame) -> DataFrame:
+    """The tickets table with the changed rows replaced."""
+    return (tickets.join(changed.select("id"), "id", "left_anti")
+            .unionByName(changed.select(*tickets.columns)))
 
 
 def order_status_audit(events_checked: DataFrame) -> DataFrame:

@@ -198,13 +198,12 @@ def apply_order_status_events(spark: SparkSession, root: str, out: str | None =
     """Apply every order status event; write tickets, rejects and UPDATE_STATUS entries."""
     t, out = _setup(spark, root, out, "order-status")
     checked = staged(orders.check_order_events(t.tickets, t.order_events), f"{out}/checked")
-    events = checked.select(*t.order_events.columns)
-    summary, rejects, updated = orders.apply_order_status(t.tickets, events)
-    summary = staged(summary, f"{out}/summary")
-    write_table(updated, f"{out}/tickets")
-    write_table(rejects, f"{out}/rejects")
+    changed = staged(orders.changed_by_events(t.tickets, checked), f"{out}/changed")
+    write_table(orders.with_changes(t.tickets, changed), f"{out}/tickets")
+    write_table(checked.where(F.col("reason").isNotNull()).select(*t.order_events.columns, "reason"),
+                f"{out}/rejects")
     write_table(orders.order_status_audit(checked), f"{out}/edit_logs")
-    return summary
+    return orders.status_summary(changed)
 
 
 def audit_all_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
