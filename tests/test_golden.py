@@ -185,3 +185,34 @@ def test_product_submission_leading_digits(spark):
     assert rows(rejects, "submission_id", "reason") == [(2, "bad_price"), (3, "missing_name"), (4, "free_price")]
     accepted_free, _ = inventory.validate_product_submissions(raw, allow_free=True)
     assert sorted(r.submission_id for r in accepted_free.collect()) == [1, 4]
+
+
+def test_completed_policy_counts_every_status_but_sums_completed(shop):
+    got = reports.sales_by_payment_method(shop["tickets"], policy="completed").where(F.col("period_start") == MARCH)
+    assert rows(got, "payment_method", "transaction_count", "total_sales") == [("card", 2, 15.0), ("cash", 3, 14.56)]
+    head = reports.period_totals(shop["tickets"], policy="completed").where(
+        F.col("is_total") & (F.col("period_start") == MARCH)).collect()[0]
+    assert (head.transaction_count, round(head.total_sales, 2), round(head.average_sale, 3)) == (5, 29.56, 5.912)
+    perf = reports.item_performance(shop["tickets"], shop["ticket_lines"], shop["products"], policy="completed").where(
+        F.col("period_start") == MARCH)
+    assert rows(perf, "item_id", "total_quantity", "total_revenue", "total_cogs", "total_profit") == [
+        (1, 2, 10.0, 4.0, 6.0), (2, 1, 3.0, 1.0, 2.0), (3, 1, 10.0, 4.0, 6.0), (4, 1, 6.0, 0.0, 6.0)]
+
+
+def test_cost_capture_as_of_posting(spark):
+    lines = spark.createDataFrame([(2, 1, 7), (5, 1, 7), (1, 2, 8)], "seq long, position int, item_id long")
+    costs = spark.createDataFrame([(7, 1, 2.0), (7, 3, 3.0), (7, 5, 4.0)], "item_id long, seq long, cost_price double")
+    got = checkout.capture_costs_as_of(lines, costs, chunk_size=2)
+    assert rows(got, "seq", "item_id", "cost_price_at_sale") == [(1, 8, 0.0), (2, 7, 2.0), (5, 7, 4.0)]
+
+
+def test_ledger_with_opening_and_overwrite(spark):
+    moves = spark.createDataFrame(
+        [(1, "sale", 1, ts("2024-01-01 10:00:00"), -3), (1, "adjustment", 2, ts("2024-01-03 10:00:00"), -2),
+         (2, "sale", 3, ts("2024-01-02 10:00:00"), -1)],
+        "item_id long, source string, source_id long, at timestamp, delta long")
+    sets = spark.createDataFrame([(1, 9, ts("2024-01-02 12:00:00"), 20)], "item_id long, source_id long, at timestamp, stock long")
+    opening = spark.createDataFrame([(1, 10)], "item_id long, stock long")
+    got = ledger.stock_ledger(moves, stock_sets=sets, opening=opening)
+    assert rows(got, "item_id", "source", "balance_before", "balance_after") == [
+        (1, "adjustment", 20, 18), (1, "opening", 0, 10), (1, "sale", 10, 7), (1, "set", 7, 20), (2, "sale", 0, -1)]

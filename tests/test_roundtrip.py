@@ -193,3 +193,16 @@ def test_recent_audit_log_limit_and_order(spark):
     stamps = [r.timestamp for r in got]
     assert all(a is not None for a in stamps) and stamps == sorted(stamps, reverse=True)
     assert audit.recent_audit_log(Tables(spark, data_dir("sf0.01")).edit_logs, limit=5).count() == 5
+
+
+def test_single_object_backup_reads_rows_in_order(spark):
+    # A made-up backup in the one-object layout: table name to array of rows.
+    folder = tempfile.mkdtemp(prefix="object-backup-")
+    with open(f"{folder}/shop.json", "w") as fh:
+        json.dump({"categories": [{"id": 1, "name": "Drinks"}, {"id": 1, "name": "Food"}],
+                   "branches": [{"id": 5, "name": "North", "tax_rate": ""}]}, fh)
+    cats = backup.read_backup_object(spark, folder, "categories")
+    current = spark.createDataFrame([(2, "Food")], SCHEMAS["categories"])
+    merged = backup.restore_table(current, cats, "categories")
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, "Food")]
+    assert backup.read_backup_object(spark, folder, "staff").count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "BOOKED_STATUSES", "OPEN_STATUSES", "REVERSED_STATUSES", "DEFAULT_LOW_STOCK", "MICROS_PER_DAY",
-    "is_booked", "is_open", "is_blank", "utc_date", "month_start", "period_start", "zero_if_null",
+    "is_booked", "is_open", "counts_as_revenue", "POLICIES", "is_blank", "utc_date", "month_start", "period_start", "zero_if_null",
     "zero_if_missing", "effective_threshold", "stock_status", "parse_rate", "iso_utc", "money2",
     "user_or_system", "period_bounds",
 ]
@@ -39,6 +39,20 @@ def is_booked(status="status") -> Column:
     return s.isNull() | s.isin(*BOOKED_STATUSES)
 
 
+# Revenue policies: "booked" counts every sale not reversed (open orders too);
+# "completed" counts completed sales only.
+POLICIES = ("booked", "completed")
+
+
+def counts_as_revenue(policy: str = "booked", status="status") -> Column:
+    """Whether a sale's total counts as revenue under ``policy``."""
+    if policy == "booked":
+        return is_booked(status)
+    if policy == "completed":
+        return F.coalesce(_col(status) == "completed", F.lit(False))
+    raise ValueError(f"unknown revenue policy {policy!r}; use one of {POLICIES}")
+
+
 def is_open(status="status") -> Column:
     s = _col(status)
     return s.isNull() | s.isin(*OPEN_STATUSES)

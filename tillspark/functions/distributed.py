@@ -73,3 +73,37 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
     ranked = ordered.join(F.broadcast(offsets), "_part")
     local = F.col("_pos") - F.shiftleft(F.col("_part"), 33)
     return ranked.withColumn(out, F.col("_offset") + local + 1).drop("_pos", "_part", "_offset")
+
+
+def chunked_asof(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column], value: str,
+                 out: str = "asof", inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` at or before each row (strictly before if
+    not ``inclusive``) per ``keys`` in ``order``.
+
+    Inside a chunk, a window carries the last value forward; across chunks,
+    each chunk's last value is carried forward over the (small) table of
+    chunk summaries. ``chunk`` must never decrease along ``order``; the
+    ``order`` columns are referenced by name in the chunk summary, so pass
+    plain ``F.col(...)`` expressions (ascending).
+    """
+    keys = list(keys)
+    framed = df.withColumn("_chunk", chunk).withColumn("_ord", F.struct(*order))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_ord")
+    upto = 0 if inclusive else -1
+    local = framed.withColumn("_local", F.last(value, ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, upto)))
+    last_in_chunk = (framed.where(F.col(value).isNotNull()).groupBy(*keys, "_chunk")
+                     .agg(F.max_by(value, "_ord").alias("_chunk_last")))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Chunks without values still need the carry from earlier chunks.
+    chunks = framed.select(*keys, "_chunk").distinct()
+    all_chunks = chunks.join(
+        last_in_chunk.select(*keys, "_chunk", "_chunk_last"),
+        on=[chunks[k].eqNullSafe(last_in_chunk[k]) for k in keys] + [chunks["_chunk"] == last_in_chunk["_chunk"]],
+        how="left").select(*[chunks[k] for k in keys], chunks["_chunk"], "_chunk_last")
+    carry = all_chunks.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_chunk").alias("_o_chunk"),
+                              F.last("_chunk_last", ignorenulls=True).over(before).alias("_carry"))
+    cond = [local[k].eqNullSafe(carry[f"_o_{k}"]) for k in keys] + [local["_chunk"] == carry["_o_chunk"]]
+    joined = local.join(carry, on=cond, how="inner")
+    drop = ["_chunk", "_ord", "_local", "_carry", "_o_chunk", *[f"_o_{k}" for k in keys]]
+    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop(*drop)

@@ -13,8 +13,13 @@ from tillspark.functions.columns import zero_if_null
 from tillspark.functions.distributed import global_rank
 
 
-def customer_stats(tickets: DataFrame) -> DataFrame:
-    """Per customer id on tickets: orders of every status, spend, distinct branches."""
+def customer_stats(tickets: DataFrame, customer_ids: DataFrame | None = None) -> DataFrame:
+    """Per customer id on tickets: orders of every status, spend, distinct branches.
+
+    With ``customer_ids`` (a ``customer_id`` column) only those customers are reported.
+    """
+    if customer_ids is not None:
+        tickets = tickets.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
     return (tickets.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("total_orders"),
@@ -71,8 +76,13 @@ def search_shoppers(shoppers: DataFrame, text: str | None = None, with_text_limi
 
 
 def customer_history(tickets: DataFrame, lines: DataFrame, products: DataFrame, shoppers: DataFrame,
-                     branches: DataFrame) -> DataFrame:
-    """Every purchase of a known customer with branch name, contact fields and line counts."""
+                     branches: DataFrame, customer_ids: DataFrame | None = None) -> DataFrame:
+    """Every purchase of a known customer with branch name, contact fields and line counts.
+
+    With ``customer_ids`` (a ``customer_id`` column) only those customers' purchases are listed.
+    """
+    if customer_ids is not None:
+        shoppers = shoppers.join(customer_ids.select(F.col("customer_id").alias("id")), "id", "left_semi")
     known_lines = lines.join(products.select(F.col("id").alias("item_id")), "item_id", "left_semi")
     per_sale = (known_lines.groupBy("sale_id")
                 .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units")))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillspark.functions.columns import REVERSED_STATUSES, is_blank, is_open, utc_date
 
 
-def sale_line_details(lines: DataFrame, products: DataFrame) -> DataFrame:
+def sale_line_details(lines: DataFrame, products: DataFrame, sale_ids: DataFrame | None = None) -> DataFrame:
     """Lines with the product's current name and SKU and the line total at the frozen price.
 
-    Lines of deleted products drop out; lines of unknown sales stay.
+    Lines of deleted products drop out; lines of unknown sales stay. With
+    ``sale_ids`` (a ``sale_id`` column) only those sales' lines are kept.
     """
+    if sale_ids is not None:
+        lines = lines.join(sale_ids.select("sale_id"), "sale_id", "left_semi")
     names = products.select(F.col("id").alias("item_id"), "name", "sku")
     return (lines.join(names, "item_id")
             .select(F.col("id").alias("line_id"), "sale_id", "item_id", "name", "sku", "quantity",
@@ -25,13 +28,26 @@ def _named_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
                                                "quantity", "price_at_sale")
 
 
-def open_orders(tickets: DataFrame, lines: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+def open_orders(tickets: DataFrame, lines: DataFrame, products: DataFrame, shoppers: DataFrame,
+                statuses: tuple[str, ...] | None = None, include_unset: bool = True,
+                branch_id: int | None = None) -> DataFrame:
     """Open orders with customer contact fields and their named lines nested by line id.
 
-    Lines are restricted to open orders with a semi join before they are
-    grouped, so only the board's lines are shuffled.
+    Open means status NULL, pending, preparing or ready; ``statuses`` and
+    ``include_unset`` narrow it (for example only pending ones). Lines are
+    restricted to open orders with a semi join before they are grouped, so
+    only the board's lines are shuffled.
     """
-    orders = tickets.where(is_open()).select("id", "timestamp", "status", "preparation_status",
+    if statuses is None:
+        wanted = is_open() if include_unset else F.col("status").isin("pending", "preparing", "ready")
+    else:
+        wanted = F.col("status").isin(*statuses)
+        if include_unset:
+            wanted = wanted | F.col("status").isNull()
+    orders = tickets.where(wanted)
+    if branch_id is not None:
+        orders = orders.where(F.col("branch_id") == F.lit(branch_id))
+    orders = orders.select("id", "timestamp", "status", "preparation_status",
                                              "branch_id", "customer_id")
     nested = (_named_lines(lines, products)
               .join(orders.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")

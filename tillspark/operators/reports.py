@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillspark.functions.columns import (is_booked, period_bounds, period_start, utc_date,
-                                         zero_if_null)
+from tillspark.functions.columns import (counts_as_revenue, is_booked, period_bounds, period_start,
+                                         utc_date, zero_if_null)
 
 
 def sales_in_period(tickets: DataFrame, grain: str = "month", anchor: str | None = None,
@@ -36,13 +36,22 @@ def sales_in_period(tickets: DataFrame, grain: str = "month", anchor: str | None
     return out
 
 
-def _booked_in_periods(tickets: DataFrame, grain: str = "month") -> DataFrame:
-    return sales_in_period(tickets, grain).where(is_booked())
+def _booked_in_periods(tickets: DataFrame, grain: str = "month", policy: str = "booked") -> DataFrame:
+    return sales_in_period(tickets, grain).where(counts_as_revenue(policy))
 
 
-def sales_by_payment_method(tickets: DataFrame, grain: str = "month") -> DataFrame:
-    """Booked ticket count and total per period and tender, tenders grouped as stored."""
-    return (_booked_in_periods(tickets, grain)
+def sales_by_payment_method(tickets: DataFrame, grain: str = "month", policy: str = "booked") -> DataFrame:
+    """Ticket count and revenue per period and tender, tenders grouped as stored.
+
+    Under ``booked`` both count and total cover booked tickets only. Under
+    ``completed`` the count covers tickets of every status and only the total
+    is limited to completed ones.
+    """
+    if policy == "completed":
+        revenue = F.when(counts_as_revenue(policy), zero_if_null("total")).otherwise(0.0)
+        return (sales_in_period(tickets, grain).groupBy("period_start", "payment_method")
+                .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum(revenue).alias("total_sales")))
+    return (_booked_in_periods(tickets, grain, policy)
             .groupBy("period_start", "payment_method")
             .agg(F.count(F.lit(1)).alias("transaction_count"),
                  F.sum(zero_if_null("total")).alias("total_sales")))
@@ -56,18 +65,21 @@ def monthly_tender_mix_by_branch(tickets: DataFrame, grain: str = "month") -> Da
                  F.sum(zero_if_null("total")).alias("total_sales")))
 
 
-def period_totals(tickets: DataFrame, grain: str = "month") -> DataFrame:
-    """Report header: booked rows per tender plus one total row per period.
+def period_totals(tickets: DataFrame, grain: str = "month", policy: str = "booked") -> DataFrame:
+    """Report header: rows per tender plus one total row per period.
 
     One rollup over (period, tender) gives both levels in one shuffle. The
-    total row exists for every period with any ticket, with zeros when none is
-    booked; tender rows exist only for tenders with booked tickets.
+    total row exists for every period with any ticket, with zeros when none
+    counts; tender rows exist only for tenders with counted tickets. Under
+    ``completed`` every ticket is counted but only completed ones add revenue,
+    which lowers the average sale.
     """
-    booked = is_booked()
+    revenue = counts_as_revenue(policy)
+    counted = revenue if policy == "booked" else F.lit(True)
     rolled = (sales_in_period(tickets, grain)
               .rollup("period_start", "payment_method")
-              .agg(F.sum(F.when(booked, 1).otherwise(0)).cast("long").alias("transaction_count"),
-                   F.sum(F.when(booked, zero_if_null("total")).otherwise(0.0)).alias("total_sales"),
+              .agg(F.sum(F.when(counted, 1).otherwise(0)).cast("long").alias("transaction_count"),
+                   F.sum(F.when(revenue, zero_if_null("total")).otherwise(0.0)).alias("total_sales"),
                    F.grouping("period_start").alias("_gp"), F.grouping("payment_method").alias("_gm")))
     rolled = rolled.where(F.col("_gp") == 0)
     is_total = F.col("_gm") == 1
@@ -119,7 +131,7 @@ def daily_branch_sales(tickets: DataFrame) -> DataFrame:
 
 
 def item_sales(tickets: DataFrame, lines: DataFrame, grain: str = "month",
-               by_branch: bool = False) -> DataFrame:
+               by_branch: bool = False, policy: str = "booked") -> DataFrame:
     """Units, revenue and cost per period (and branch) and item id, from booked lines.
 
     Lines are joined to the booked tickets on ``sale_id`` and aggregated
@@ -127,7 +139,7 @@ def item_sales(tickets: DataFrame, lines: DataFrame, grain: str = "month",
     map side and the product join sees one row per (period, item).
     """
     keys = ["period_start", "branch_id"] if by_branch else ["period_start"]
-    sales = _booked_in_periods(tickets, grain).select(F.col("id").alias("sale_id"), *keys)
+    sales = _booked_in_periods(tickets, grain, policy).select(F.col("id").alias("sale_id"), *keys)
     qty, price = F.col("quantity"), F.col("price_at_sale")
     cost = F.coalesce(F.col("cost_price_at_sale"), F.lit(0.0))
     return (lines.select("sale_id", "item_id", "quantity", "price_at_sale", "cost_price_at_sale")
@@ -139,16 +151,16 @@ def item_sales(tickets: DataFrame, lines: DataFrame, grain: str = "month",
 
 
 def item_performance(tickets: DataFrame, lines: DataFrame, products: DataFrame,
-                     grain: str = "month") -> DataFrame:
+                     grain: str = "month", policy: str = "booked") -> DataFrame:
     """Per period and product id: units, revenue, cost of goods and profit at frozen prices."""
     names = products.select(F.col("id").alias("item_id"), "name")
-    return (item_sales(tickets, lines, grain).join(names, "item_id")
+    return (item_sales(tickets, lines, grain, policy=policy).join(names, "item_id")
             .select("period_start", "item_id", "name", "total_quantity", "total_revenue", "total_cogs",
                     (F.col("total_revenue") - F.col("total_cogs")).alias("total_profit")))
 
 
 def category_performance(tickets: DataFrame, lines: DataFrame, products: DataFrame,
-                         categories: DataFrame, grain: str = "month") -> DataFrame:
+                         categories: DataFrame, grain: str = "month", policy: str = "booked") -> DataFrame:
     """Revenue, cost and profit per period and current category.
 
     A product whose category is missing or unknown falls in one Uncategorized
@@ -157,7 +169,7 @@ def category_performance(tickets: DataFrame, lines: DataFrame, products: DataFra
     items = products.select(F.col("id").alias("item_id"), "category_id")
     cats = categories.select(F.col("id").alias("category_id"), F.col("id").alias("_cat"),
                              F.col("name").alias("_cat_name"))
-    per_item = item_sales(tickets, lines, grain).join(items, "item_id")
+    per_item = item_sales(tickets, lines, grain, policy=policy).join(items, "item_id")
     return (per_item.join(cats, "category_id", "left")
             .groupBy("period_start", F.col("_cat").alias("category_id"),
                      F.coalesce(F.col("_cat_name"), F.lit("Uncategorized")).alias("category_name"))

@@ -93,6 +93,22 @@ def read_backup(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
     return rows, rejects
 
 
+def read_backup_object(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One table from backups written as a single JSON object of table name to row array.
+
+    Such a file cannot be split, so this scales with the number of files, not
+    their size. A file without the table contributes nothing.
+    """
+    schema = T.StructType([T.StructField(name, T.ArrayType(SCHEMAS[name]), True)])
+    raw = (spark.read.schema(schema).option("multiLine", "true").option("timestampFormat", TIMESTAMP_FORMAT)
+           .json(path))
+    tagged = raw.select(F.col("_metadata.file_path").alias("_source_file"),
+                        F.posexplode(name).alias("_pos", "_row"))
+    return tagged.select("_row.*", "_source_file",
+                         F.struct(F.col("_source_file").alias("f"), F.lit(0).cast("long").alias("b"),
+                                  F.col("_pos").cast("long").alias("r")).alias("_order"))
+
+
 def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str = "merge") -> DataFrame:
     """Merge ``incoming`` (with ``_order``) into ``current``; ``replace`` drops current rows first.
 

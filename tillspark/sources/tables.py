@@ -75,6 +75,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def scan_table(spark: SparkSession, root: str, name: str, keys: DataFrame | None = None) -> DataFrame:
+    """A table, optionally only the rows whose primary key is in ``keys`` (one column named as the key)."""
+    df = read_table(spark, root, name)
+    if keys is not None:
+        key = "key" if name == "shop_settings" else "id"
+        df = df.join(keys.select(key), key, "left_semi")
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
