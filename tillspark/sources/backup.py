@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -120,9 +120,12 @@ def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str
     cols = SCHEMAS[name].names
     kept = incoming
     for key in keys:
-        w = Window.partitionBy(key).orderBy(F.col("_order").desc())
-        rn = F.row_number().over(w)
-        kept = kept.withColumn("_rn", F.when(F.col(key).isNull(), F.lit(1)).otherwise(rn)).where("_rn = 1").drop("_rn")
+        # The latest position per key, by an aggregate that combines on the map
+        # side, so a key repeated many times is never gathered into one task.
+        latest = (incoming.where(F.col(key).isNotNull()).groupBy(key)
+                  .agg(F.max("_order").alias("_latest")))
+        kept = (kept.join(latest, key, "left")
+                .where(F.col("_latest").isNull() | (F.col("_order") == F.col("_latest"))).drop("_latest"))
     kept = kept.select(*cols)
     if mode == "replace":
         return kept
