@@ -9,6 +9,8 @@ the job's summary as a DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,22 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_all(outputs: list[tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Write independent outputs as concurrent Spark jobs.
+
+    Small outputs leave most of the cluster idle when written one after the
+    other; Spark schedules jobs submitted from several driver threads side by
+    side.
+    """
+    run_all([lambda df=df, path=path: write_table(df, path) for df, path in outputs], parallel)
+
+
+def run_all(tasks: list, parallel: int = 4) -> list:
+    """Run driver-side callables that each submit Spark jobs, a few at a time; re-raise failures."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and continue from the written copy."""
     write_table(df, path)
@@ -44,7 +62,7 @@ def _max_id(df: DataFrame, col: str = "id"):
 def backup_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write a backup of the ten stored tables and report rows and columns written."""
     t, out = _setup(spark, root, out, "backup")
-    backup.write_backup({name: getattr(t, name) for name in STORED_TABLES}, out)
+    run_all([lambda name=name: backup.write_backup({name: getattr(t, name)}, out) for name in STORED_TABLES])
     return backup.backup_summary(spark, out)
 
 
@@ -56,15 +74,17 @@ def restore_backups(spark: SparkSession, root: str, backups: str, out: str | Non
     schema to ``out/rejects/<table>``. Returns row count and changed rows per table.
     """
     t, out = _setup(spark, root, out, "restore")
-    summaries = []
-    for name in STORED_TABLES:
+
+    def restore_one(name: str) -> DataFrame:
         current = getattr(t, name)
         incoming, rejects = backup.read_backup(spark, backups, name)
         merged = staged(backup.restore_table(current, incoming, name, mode), f"{out}/{name}")
         write_table(rejects, f"{out}/rejects/{name}")
-        summaries.append(merged.agg(F.count(F.lit(1)).alias("row_count")).select(
+        return merged.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
-            backup.changed_rows(current, merged).agg(F.count(F.lit(1))).scalar().alias("changed_rows")))
+            backup.changed_rows(current, merged).agg(F.count(F.lit(1))).scalar().alias("changed_rows"))
+
+    summaries = run_all([lambda name=name: restore_one(name) for name in STORED_TABLES])
     result = summaries[0]
     for part in summaries[1:]:
         result = result.unionByName(part)
@@ -120,14 +140,16 @@ def period_sales_reports(spark: SparkSession, root: str, out: str | None = None,
     tickets = staged(tickets, f"{out}/tickets")
     lines = t.ticket_lines.join(tickets.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
     performance = staged(reports.item_performance(tickets, lines, t.products), f"{out}/item_performance")
-    write_table(reports.sales_by_payment_method(tickets), f"{out}/tender_summary")
-    write_table(reports.period_totals(tickets), f"{out}/period_totals")
-    write_table(reports.category_performance(tickets, lines, t.products, t.small("categories")),
-                f"{out}/category_performance")
-    write_table(reports.top_items(performance, 10), f"{out}/top_items")
-    write_table(reports.recent_sales(tickets, t.shoppers, t.small("branches"), 10), f"{out}/recent_sales")
-    overview = staged(reports.period_overview(tickets), f"{out}/overview")
-    return overview
+    write_all([
+        (reports.sales_by_payment_method(tickets), f"{out}/tender_summary"),
+        (reports.period_totals(tickets), f"{out}/period_totals"),
+        (reports.category_performance(tickets, lines, t.products, t.small("categories")),
+         f"{out}/category_performance"),
+        (reports.top_items(performance, 10), f"{out}/top_items"),
+        (reports.recent_sales(tickets, t.shoppers, t.small("branches"), 10), f"{out}/recent_sales"),
+        (reports.period_overview(tickets), f"{out}/overview"),
+    ])
+    return spark.read.parquet(f"{out}/overview")
 
 
 # Clean-up and upgrades
@@ -161,23 +183,24 @@ def post_checkout_queue(spark: SparkSession, root: str, out: str | None = None)
     t, out = _setup(spark, root, out, "post-checkouts")
     posting = checkout.post_checkouts(t.checkouts, t.products, t.small("staff"),
                                       _max_id(t.tickets), _max_id(t.ticket_lines))
-    write_table(posting.tickets, f"{out}/tickets")
-    write_table(posting.lines, f"{out}/ticket_lines")
-    write_table(checkout.apply_movements(t.products, posting.movements), f"{out}/products")
-    write_table(posting.audit.withColumn("id", _max_id(t.edit_logs) + F.col("seq")), f"{out}/edit_logs")
-    write_table(posting.rejects, f"{out}/rejects")
-    return staged(posting.summary, f"{out}/summary")
+    write_all([
+        (posting.tickets, f"{out}/tickets"),
+        (posting.lines, f"{out}/ticket_lines"),
+        (checkout.apply_movements(t.products, posting.movements), f"{out}/products"),
+        (posting.audit.withColumn("id", _max_id(t.edit_logs) + F.col("seq")), f"{out}/edit_logs"),
+        (posting.rejects, f"{out}/rejects"),
+        (posting.summary, f"{out}/summary"),
+    ])
+    return spark.read.parquet(f"{out}/summary")
 
 
 def apply_stock_adjustments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply every stock adjustment request; write products, audit entries and rejects."""
     t, out = _setup(spark, root, out, "adjust-stock")
     summary, updated, entries, rejects = ledger.apply_stock_adjustments(t.products, t.stock_adjustments)
-    summary = staged(summary, f"{out}/summary")
-    write_table(updated, f"{out}/products")
-    write_table(entries, f"{out}/edit_logs")
-    write_table(rejects, f"{out}/rejects")
-    return summary
+    write_all([(summary, f"{out}/summary"), (updated, f"{out}/products"), (entries, f"{out}/edit_logs"),
+               (rejects, f"{out}/rejects")])
+    return spark.read.parquet(f"{out}/summary")
 
 
 def reverse_logged_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -185,13 +208,11 @@ def reverse_logged_sales(spark: SparkSession, root: str, out: str | None = None)
     t, out = _setup(spark, root, out, "reverse-sales")
     requests = staged(reversals.reversal_requests_from_log(t.edit_logs), f"{out}/requests")
     result = reversals.reverse_sales(t.tickets, t.ticket_lines, requests)
-    summary = staged(result.summary, f"{out}/summary")
-    write_table(result.tickets, f"{out}/tickets")
     adjustments = staged(result.adjustments, f"{out}/stock_adjustments")
-    write_table(checkout.apply_movements(t.products, adjustments), f"{out}/products")
-    write_table(result.audit, f"{out}/edit_logs")
-    write_table(result.rejects, f"{out}/rejects")
-    return summary
+    write_all([(result.summary, f"{out}/summary"), (result.tickets, f"{out}/tickets"),
+               (checkout.apply_movements(t.products, adjustments), f"{out}/products"),
+               (result.audit, f"{out}/edit_logs"), (result.rejects, f"{out}/rejects")])
+    return spark.read.parquet(f"{out}/summary")
 
 
 def apply_order_status_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -199,10 +220,10 @@ def apply_order_status_events(spark: SparkSession, root: str, out: str | None =
     t, out = _setup(spark, root, out, "order-status")
     checked = staged(orders.check_order_events(t.tickets, t.order_events), f"{out}/checked")
     changed = staged(orders.changed_by_events(t.tickets, checked), f"{out}/changed")
-    write_table(orders.with_changes(t.tickets, changed), f"{out}/tickets")
-    write_table(checked.where(F.col("reason").isNotNull()).select(*t.order_events.columns, "reason"),
-                f"{out}/rejects")
-    write_table(orders.order_status_audit(checked), f"{out}/edit_logs")
+    write_all([(orders.with_changes(t.tickets, changed), f"{out}/tickets"),
+               (checked.where(F.col("reason").isNotNull()).select(*t.order_events.columns, "reason"),
+                f"{out}/rejects"),
+               (orders.order_status_audit(checked), f"{out}/edit_logs")])
     return orders.status_summary(changed)
 
 
