@@ -206,3 +206,27 @@ def test_single_object_backup_reads_rows_in_order(spark):
     merged = backup.restore_table(current, cats, "categories")
     assert sorted(tuple(r) for r in merged.collect()) == [(1, "Food")]
     assert backup.read_backup_object(spark, folder, "staff").count() == 0
+
+
+def test_approximate_reports_stay_within_tolerance(spark):
+    root = data_dir("sf0.01")
+    t = Tables(spark, root)
+    from tillspark.functions.columns import is_booked, month_start
+    booked = t.tickets.where(is_booked() & F.col("timestamp").isNotNull()).withColumn("period_start", month_start())
+    exact = {(r.period_start, r.branch_id): r.n for r in booked.where(F.col("customer_id").isNotNull())
+             .groupBy("period_start", "branch_id").agg(F.count_distinct("customer_id").alias("n")).collect()}
+    approx = {(r.period_start, r.branch_id): r.approx_customers
+              for r in jobs.approx_distinct_customers_by_branch_month(spark, root).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    totals = {}
+    for r in booked.where(F.col("total").isNotNull()).select("period_start", "branch_id", "total").collect():
+        totals.setdefault((r.period_start, r.branch_id), []).append(r.total)
+    for r in jobs.approx_sale_value_quantiles(spark, root).collect():
+        values = sorted(totals[(r.period_start, r.branch_id)])
+        n = len(values)
+        assert r.n == n
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            exact_rank = next(i for i, v in enumerate(values, 1) if i >= q * n)
+            est_rank = values.index(est) + 1
+            assert abs(est_rank - exact_rank) <= max(1, 0.01 * n)

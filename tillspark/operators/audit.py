@@ -15,6 +15,26 @@ AUDIT_ACTIONS = ("CREATE", "UPDATE", "DELETE", "ADJUST_STOCK", "UPDATE_STATUS",
 AUDIT_FIELDS = ("table_name", "row_id", "action", "details", "username", "timestamp")
 
 
+def audit_entries(changes: DataFrame, first_id: Column, key: str) -> DataFrame:
+    """Audit entries for one change set whose ``key`` column is unique: id ``first_id + key``.
+
+    Applies the entry rules (settings rows get row id 0, a missing user is
+    System, actions upper-cased and known) without any global sort.
+    """
+    return _normalized(changes.select(*AUDIT_FIELDS, F.col(key).alias("_key"))).select(
+        (first_id + F.col("_key")).alias("id"), *AUDIT_FIELDS)
+
+
+def _normalized(entries: DataFrame) -> DataFrame:
+    extra = [c for c in entries.columns if c not in AUDIT_FIELDS]
+    out = entries.select(
+        "table_name",
+        F.when(F.col("table_name") == "settings", F.lit(0).cast("long")).otherwise(F.col("row_id")).alias("row_id"),
+        F.upper("action").alias("action"), "details",
+        user_or_system("username").alias("username"), "timestamp", *extra)
+    return out.where(F.col("action").isin(*AUDIT_ACTIONS))
+
+
 def build_audit_log(changes: Sequence[DataFrame], first_id: Column) -> DataFrame:
     """Audit entries for accepted changes of every kind.
 
@@ -27,12 +47,7 @@ def build_audit_log(changes: Sequence[DataFrame], first_id: Column) -> DataFrame
     for change in changes:
         part = change.select(*AUDIT_FIELDS)
         union = part if union is None else union.unionByName(part)
-    entries = union.select(
-        "table_name",
-        F.when(F.col("table_name") == "settings", F.lit(0).cast("long")).otherwise(F.col("row_id")).alias("row_id"),
-        F.upper("action").alias("action"), "details",
-        user_or_system("username").alias("username"), "timestamp")
-    entries = entries.where(F.col("action").isin(*AUDIT_ACTIONS))
+    entries = _normalized(union)
     order = [F.col("timestamp").asc_nulls_first(), F.col("table_name"), F.col("row_id").asc_nulls_first(),
              F.col("action"), F.col("details").asc_nulls_first(), F.col("username")]
     ranked = global_rank(entries, order, out="_n")

@@ -238,11 +238,18 @@ def sales_report_rows(tickets: DataFrame, shoppers: DataFrame, branches: DataFra
                       "completed_branch_name", via.alias("via"))
 
 
-def approx_distinct_customers(tickets: DataFrame, rsd: float = 0.01, grain: str = "month") -> DataFrame:
-    """Estimated distinct customers per period and origin branch over booked sales (HyperLogLog++)."""
+def approx_distinct_customers(tickets: DataFrame, lg_config_k: int = 14, grain: str = "month") -> DataFrame:
+    """Estimated distinct customers per period and origin branch over booked sales.
+
+    Uses a mergeable HLL sketch (``hll_sketch_agg``): small groups are kept
+    as exact lists of hashes, large ones in ``2^lg_config_k`` registers
+    (about 0.8% relative error at the default), and partial sketches are
+    combined on the map side.
+    """
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_config_k)
     return (_booked_in_periods(tickets, grain).where(F.col("customer_id").isNotNull())
             .groupBy("period_start", "branch_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers")))
 
 
 def approx_sale_value_quantiles(tickets: DataFrame, accuracy: int = 10_000,

@@ -77,7 +77,7 @@ def reverse_sales(tickets: DataFrame, lines: DataFrame, requests: DataFrame) ->
                             F.upper("kind").alias("action"),
                             F.format_string("Sale %s: %s", F.col("new_status"),
                                             F.coalesce("status_reason", F.lit(""))).alias("details"),
-                            "username", "timestamp")
+                            "username", "timestamp", "request_id")
     return Reversal(summary, updated, adjustments, audit, rejects)
 
 

@@ -183,11 +183,12 @@ def post_checkout_queue(spark: SparkSession, root: str, out: str | None = None)
     t, out = _setup(spark, root, out, "post-checkouts")
     posting = checkout.post_checkouts(t.checkouts, t.products, t.small("staff"),
                                       _max_id(t.tickets), _max_id(t.ticket_lines))
+    entries = audit_ops.audit_entries(posting.audit, _max_id(t.edit_logs), key="seq")
     write_all([
         (posting.tickets, f"{out}/tickets"),
         (posting.lines, f"{out}/ticket_lines"),
         (checkout.apply_movements(t.products, posting.movements), f"{out}/products"),
-        (posting.audit.withColumn("id", _max_id(t.edit_logs) + F.col("seq")), f"{out}/edit_logs"),
+        (entries, f"{out}/edit_logs"),
         (posting.rejects, f"{out}/rejects"),
         (posting.summary, f"{out}/summary"),
     ])
@@ -198,6 +199,7 @@ def apply_stock_adjustments(spark: SparkSession, root: str, out: str | None = No
     """Apply every stock adjustment request; write products, audit entries and rejects."""
     t, out = _setup(spark, root, out, "adjust-stock")
     summary, updated, entries, rejects = ledger.apply_stock_adjustments(t.products, t.stock_adjustments)
+    entries = audit_ops.audit_entries(entries, _max_id(t.edit_logs), key="request_id")
     write_all([(summary, f"{out}/summary"), (updated, f"{out}/products"), (entries, f"{out}/edit_logs"),
                (rejects, f"{out}/rejects")])
     return spark.read.parquet(f"{out}/summary")
@@ -208,10 +210,13 @@ def reverse_logged_sales(spark: SparkSession, root: str, out: str | None = None)
     t, out = _setup(spark, root, out, "reverse-sales")
     requests = staged(reversals.reversal_requests_from_log(t.edit_logs), f"{out}/requests")
     result = reversals.reverse_sales(t.tickets, t.ticket_lines, requests)
-    adjustments = staged(result.adjustments, f"{out}/stock_adjustments")
+    # Line ids are unique, so they give each returned line's adjustment a unique id.
+    adjustments = staged(result.adjustments.withColumn("id", _max_id(t.stock_adjustments) + F.col("line_id")),
+                         f"{out}/stock_adjustments")
     write_all([(result.summary, f"{out}/summary"), (result.tickets, f"{out}/tickets"),
                (checkout.apply_movements(t.products, adjustments), f"{out}/products"),
-               (result.audit, f"{out}/edit_logs"), (result.rejects, f"{out}/rejects")])
+               (audit_ops.audit_entries(result.audit, _max_id(t.edit_logs), key="request_id"), f"{out}/edit_logs"),
+               (result.rejects, f"{out}/rejects")])
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -223,7 +228,8 @@ def apply_order_status_events(spark: SparkSession, root: str, out: str | None =
     write_all([(orders.with_changes(t.tickets, changed), f"{out}/tickets"),
                (checked.where(F.col("reason").isNotNull()).select(*t.order_events.columns, "reason"),
                 f"{out}/rejects"),
-               (orders.order_status_audit(checked), f"{out}/edit_logs")])
+               (audit_ops.audit_entries(orders.order_status_audit(checked), _max_id(t.edit_logs), key="source_seq"),
+                f"{out}/edit_logs")])
     return orders.status_summary(changed)
 
 
