@@ -216,3 +216,14 @@ def test_ledger_with_opening_and_overwrite(spark):
     got = ledger.stock_ledger(moves, stock_sets=sets, opening=opening)
     assert rows(got, "item_id", "source", "balance_before", "balance_after") == [
         (1, "adjustment", 20, 18), (1, "opening", 0, 10), (1, "sale", 10, 7), (1, "set", 7, 20), (2, "sale", 0, -1)]
+
+
+def test_viewer_pinning_per_screen(spark, shop):
+    from tillspark.operators import directory
+    staff = frame(spark, "staff", [(1, "cash1", "cashier", 1, None), (2, "chef", "kds", 2, None),
+                                   (3, "boss", "admin", 1, None), (4, "float", "cashier", None, None)])
+    def seen(view):
+        return {r.username: r.visible_tickets for r in directory.sales_for_viewers(staff, shop["tickets"], view).collect()}
+    assert seen("reports") == {"cash1": 3, "chef": 6, "boss": 6, "float": 6}
+    assert seen("orders") == {"cash1": 3, "chef": 2, "boss": 6, "float": 6}
+    assert seen("kitchen") == {"cash1": 3, "chef": 2, "boss": 3, "float": 6}

@@ -38,11 +38,17 @@ def settings_value(settings: DataFrame) -> Column:
     return per_key.agg(F.map_from_entries(F.collect_list(F.struct("key", "value")))).scalar()
 
 
-def sales_for_viewers(staff: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Tickets and booked revenue each staff user's sales report shows.
+# Which roles a screen pins to their home branch; None pins every role.
+PINNED_ROLES = {"reports": ("cashier",), "orders": ("cashier", "kds"), "kitchen": None}
 
-    A cashier with a home branch sees that branch's tickets; everyone else sees
-    all tickets. Tickets are aggregated per branch once; each user then picks
+
+def sales_for_viewers(staff: DataFrame, tickets: DataFrame, view: str = "reports") -> DataFrame:
+    """Tickets and booked revenue each staff user sees on a screen.
+
+    On the sales report a cashier with a home branch sees that branch's
+    tickets; on the order list cashiers and kitchen staff are pinned; on the
+    kitchen board anyone with a home branch is. Everyone else sees all
+    tickets. Tickets are aggregated per branch once; each user then picks
     either their branch's row or the all-branches row by an equi-join on
     (scope, branch), so no user is paired with individual tickets.
     """
@@ -54,7 +60,10 @@ def sales_for_viewers(staff: DataFrame, tickets: DataFrame) -> DataFrame:
     everything = per_branch.agg(F.sum("n").alias("n"), F.sum("booked").alias("booked")).select(
         F.lit("all").alias("_scope"), F.lit(0).cast("long").alias("_bid"), "n", "booked")
     views = scoped.unionByName(everything)
-    pinned = (F.col("role") == "cashier") & F.col("branch_id").isNotNull()
+    roles = PINNED_ROLES[view]
+    pinned = F.col("branch_id").isNotNull()
+    if roles is not None:
+        pinned = pinned & F.coalesce(F.col("role").isin(*roles), F.lit(False))
     users = staff.select(F.col("id").alias("user_id"), "username",
                          F.when(pinned, F.lit("branch")).otherwise(F.lit("all")).alias("_scope"),
                          F.when(pinned, F.col("branch_id")).otherwise(F.lit(0).cast("long")).alias("_bid"))
