@@ -230,3 +230,19 @@ def test_approximate_reports_stay_within_tolerance(spark):
             exact_rank = next(i for i, v in enumerate(values, 1) if i >= q * n)
             est_rank = values.index(est) + 1
             assert abs(est_rank - exact_rank) <= max(1, 0.01 * n)
+
+
+def test_explode_keeps_last_value_of_a_repeated_key(spark):
+    # Made-up audit details: a repeated key, a change object, broken JSON and an array.
+    logs = spark.createDataFrame(
+        [(1, '{"a": 1, "a": 2, "b": {"before": "x", "after": null}}'), (2, '{"broken": '), (3, "[1, 2]"), (4, None)],
+        "id long, details string").select(
+        "id", F.lit("items").alias("table_name"), F.lit(1).cast("long").alias("row_id"), F.lit("UPDATE").alias("action"),
+        "details", F.lit(None).cast("string").alias("username"), F.lit(None).cast("timestamp").alias("timestamp"))
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
+    got = sorted((tuple(r) for r in audit.explode_audit_details(logs).collect()), key=key)
+    want = [(1, "a", None, None, "2"), (1, "b", "x", None, None), (2, None, None, None, '{"broken": '),
+            (3, None, None, None, "[1, 2]"), (4, None, None, None, None)]
+    assert got == sorted(want, key=key)

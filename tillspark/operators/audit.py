@@ -81,8 +81,12 @@ def explode_audit_details(logs: DataFrame) -> DataFrame:
     """
     as_map = F.from_json("details", "map<string,string>", {"mode": "PERMISSIVE"})
     parsed = logs.select(F.col("id").alias("log_id"), "details", as_map.alias("_fields"))
+    # A key written twice keeps its last value: drop an entry when a later one has its key.
+    entries = F.map_entries("_fields")
+    last_only = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                          lambda later: later["key"] == e["key"]))
     objects = parsed.where(F.col("_fields").isNotNull()).select(
-        "log_id", F.explode("_fields").alias("field", "_raw"))
+        "log_id", F.inline(last_only).alias("field", "_raw"))
     inner = F.from_json("_raw", "map<string,string>", {"mode": "PERMISSIVE"})
     objects = objects.withColumn("_inner", F.when(F.trim("_raw").startswith("{"), inner))
     has_change = F.coalesce(F.map_contains_key("_inner", "before") | F.map_contains_key("_inner", "after"),
