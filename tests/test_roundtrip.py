@@ -111,7 +111,9 @@ def test_explode_audit_details_matches_brute_force(spark):
     logs = Tables(spark, root).edit_logs
     got = sorted((r.log_id, r.field, r.before, r.after, r.value) for r in jobs.explode_audit_details(spark, root).collect())
     want = sorted((r.id, *x) for r in logs.select("id", "details").collect() for x in _parse_details(r.details))
-    key = lambda t: tuple("" if v is None else str(v) for v in t)
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
     assert sorted(got, key=key) == sorted(want, key=key)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillspark.functions.columns import is_booked, parse_rate, zero_if_null
+from tillspark.functions.columns import is_booked, parse_rate, period_start, user_or_system, zero_if_null
 
 # Settings keys a shop can hold, in the order the settings screen shows them.
 KNOWN_SETTINGS = ("company_name", "tax_rate", "currency", "address", "contact", "vat_id", "timezone")
@@ -156,3 +156,54 @@ LEFT JOIN branches b ON b.id = t.branch_id
 LEFT JOIN shoppers s ON s.id = t.customer_id
 LEFT JOIN (SELECT sale_id, count(*) AS n FROM ticket_lines GROUP BY sale_id) l ON l.sale_id = t.id
 """
+
+
+def staff_activity(tickets: DataFrame, logs: DataFrame, adjustments: DataFrame, grain: str = "month") -> DataFrame:
+    """Per staff username and period: sales completed, their booked total, reversals,
+    status updates and stock adjustments.
+
+    The three sources are tagged and unioned, then aggregated once, so the
+    whole report costs one shuffle; a missing user counts as System.
+    """
+    sales = tickets.where(F.col("timestamp").isNotNull()).select(
+        user_or_system("completed_by").alias("username"), period_start("timestamp", grain).alias("period_start"),
+        F.lit(1).alias("sales_count"), F.when(is_booked(), zero_if_null("total")).otherwise(0.0).alias("booked_total"),
+        F.lit(0).alias("reversals"), F.lit(0).alias("status_updates"), F.lit(0).alias("stock_adjustments"))
+    logged = logs.where(F.col("timestamp").isNotNull() & F.col("action").isin("REFUND", "VOID", "UPDATE_STATUS")).select(
+        user_or_system("username").alias("username"), period_start("timestamp", grain).alias("period_start"),
+        F.lit(0).alias("sales_count"), F.lit(0.0).alias("booked_total"),
+        F.when(F.col("action").isin("REFUND", "VOID"), 1).otherwise(0).alias("reversals"),
+        F.when(F.col("action") == "UPDATE_STATUS", 1).otherwise(0).alias("status_updates"),
+        F.lit(0).alias("stock_adjustments"))
+    moved = adjustments.where(F.col("timestamp").isNotNull()).select(
+        user_or_system("username").alias("username"), period_start("timestamp", grain).alias("period_start"),
+        F.lit(0).alias("sales_count"), F.lit(0.0).alias("booked_total"), F.lit(0).alias("reversals"),
+        F.lit(0).alias("status_updates"), F.lit(1).alias("stock_adjustments"))
+    return (sales.unionByName(logged).unionByName(moved).groupBy("username", "period_start")
+            .agg(F.sum("sales_count").cast("long").alias("sales_count"), F.sum("booked_total").alias("booked_total"),
+                 F.sum("reversals").cast("long").alias("reversals"),
+                 F.sum("status_updates").cast("long").alias("status_updates"),
+                 F.sum("stock_adjustments").cast("long").alias("stock_adjustments")))
+
+
+_USER = "CASE WHEN {c} IS NULL OR trim({c}) = '' THEN 'System' ELSE {c} END"
+_MONTH_OF = "CAST(date_trunc('month', timezone('UTC', {c})) AS DATE)"
+
+STAFF_ACTIVITY_SQL = f"""
+SELECT username, period_start, CAST(sum(s) AS BIGINT) AS sales_count, sum(b) AS booked_total,
+       CAST(sum(r) AS BIGINT) AS reversals, CAST(sum(u) AS BIGINT) AS status_updates,
+       CAST(sum(a) AS BIGINT) AS stock_adjustments
+FROM (
+  SELECT {_USER.format(c='completed_by')} AS username, {_MONTH_OF.format(c='"timestamp"')} AS period_start, 1 AS s,
+         CASE WHEN status IS NULL OR status IN ('completed', 'pending', 'preparing', 'ready')
+              THEN coalesce(total, 0.0) ELSE 0.0 END AS b, 0 AS r, 0 AS u, 0 AS a
+  FROM tickets WHERE "timestamp" IS NOT NULL
+  UNION ALL
+  SELECT {_USER.format(c='username')}, {_MONTH_OF.format(c='"timestamp"')}, 0, 0.0,
+         CASE WHEN action IN ('REFUND', 'VOID') THEN 1 ELSE 0 END, CASE WHEN action = 'UPDATE_STATUS' THEN 1 ELSE 0 END, 0
+  FROM edit_logs WHERE "timestamp" IS NOT NULL AND action IN ('REFUND', 'VOID', 'UPDATE_STATUS')
+  UNION ALL
+  SELECT {_USER.format(c='username')}, {_MONTH_OF.format(c='"timestamp"')}, 0, 0.0, 0, 0, 1
+  FROM stock_adjustments WHERE "timestamp" IS NOT NULL)
+GROUP BY username, period_start
+"""

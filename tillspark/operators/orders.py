@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillspark.functions.columns import REVERSED_STATUSES, is_blank, is_open, utc_date
+from tillspark.functions.columns import REVERSED_STATUSES, is_blank, is_open
 
 
 def sale_line_details(lines: DataFrame, products: DataFrame, sale_ids: DataFrame | None = None) -> DataFrame:

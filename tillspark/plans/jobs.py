@@ -205,6 +205,12 @@ def sales_for_viewers(spark: SparkSession, root: str) -> DataFrame:
     return directory.sales_for_viewers(t.staff, t.tickets)
 
 
+def staff_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, reversals, status updates and stock adjustments per staff user and month."""
+    t = _tables(spark, root)
+    return directory.staff_activity(t.tickets, t.edit_logs, t.stock_adjustments)
+
+
 def build_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Receipt content for every ticket."""
     t = _tables(spark, root)
