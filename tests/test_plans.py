@@ -19,7 +19,7 @@ def plan_of(df) -> str:
 
 
 def test_month_filter_reaches_the_parquet_scan(spark):
-    plan = plan_of(jobs.sales_in_march_2025(spark, data_dir("sf0.01")))
+    plan = plan_of(jobs.sales_in_period(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(timestamp,2025-03-01" in plan and "LessThan(timestamp,2025-04-01" in plan
 
 

@@ -83,10 +83,11 @@ def sales_report_rows(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_report_rows(t.tickets, t.shoppers, t.small("branches"))
 
 
-def sales_in_march_2025(spark: SparkSession, root: str) -> DataFrame:
-    """Tickets of March 2025 (UTC), all branches."""
+def sales_in_period(spark: SparkSession, root: str, grain: str = "month", anchor: str = "2025-03",
+                    branch_id: int | None = None) -> DataFrame:
+    """Tickets of one UTC day, month or year (by default March 2025), optionally of one branch."""
     t = _tables(spark, root)
-    return reports.sales_in_period(t.tickets, "month", "2025-03").select(
+    return reports.sales_in_period(t.tickets, grain, anchor, branch_id).select(
         "id", "timestamp", "status", "payment_method", "total", "branch_id", "period_start")
 
 
@@ -113,9 +114,9 @@ def customer_spend(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_spend(t.shoppers, t.tickets)
 
 
-def search_shoppers_ren(spark: SparkSession, root: str) -> DataFrame:
-    """The first 20 shoppers by id whose name or phone contains 'ren'."""
-    return customers.search_shoppers(_tables(spark, root).shoppers, "ren")
+def search_shoppers(spark: SparkSession, root: str, text: str | None = "ren") -> DataFrame:
+    """The first 20 shoppers by id whose name or phone contains ``text`` (first 100 without text)."""
+    return customers.search_shoppers(_tables(spark, root).shoppers, text)
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +133,9 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return inventory.product_catalog(t.products, t.small("categories"))
 
 
-def search_products_latte(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose name or SKU contains 'latte', ignoring case."""
-    return inventory.search_products(_tables(spark, root).products, "latte")
+def search_products(spark: SparkSession, root: str, text: str = "latte", category_id: int | None = None) -> DataFrame:
+    """Products whose name or SKU contains ``text``, ignoring case, optionally in one category."""
+    return inventory.search_products(_tables(spark, root).products, text, category_id)
 
 
 def inventory_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -143,11 +144,11 @@ def inventory_rows(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_rows(t.products, t.small("categories"))
 
 
-def filter_inventory_low(spark: SparkSession, root: str) -> DataFrame:
-    """Inventory rows whose stock status is low."""
+def filter_inventory(spark: SparkSession, root: str, status: str = "low", category_id: int | None = None) -> DataFrame:
+    """Inventory rows of one stock status (all, low or out) and optionally one category."""
     t = _tables(spark, root)
     rows = inventory.inventory_rows(t.products, t.small("categories"))
-    return inventory.filter_inventory(rows, status="low").select(
+    return inventory.filter_inventory(rows, status=status, category_id=category_id).select(
         "id", "name", "stock", "low_stock_threshold", "valuation", "stock_status")
 
 
@@ -182,10 +183,12 @@ def open_orders(spark: SparkSession, root: str) -> DataFrame:
     return orders.open_orders(t.tickets, t.ticket_lines, t.products, t.shoppers)
 
 
-def kitchen_board_2025_06_14(spark: SparkSession, root: str) -> DataFrame:
-    """The kitchen board of 2025-06-14 (UTC), closed orders shown."""
+def kitchen_board(spark: SparkSession, root: str, day: str = "2025-06-14", show_closed: bool = True,
+                  branch_id: int | None = None) -> DataFrame:
+    """The kitchen board of one UTC day with next steps and line counts."""
     t = _tables(spark, root)
-    return orders.kitchen_board(t.tickets, t.ticket_lines, t.products, day="2025-06-14", show_closed=True)
+    return orders.kitchen_board(t.tickets, t.ticket_lines, t.products, day=day, show_closed=show_closed,
+                                branch_id=branch_id)
 
 
 def staff_directory(spark: SparkSession, root: str) -> DataFrame:
