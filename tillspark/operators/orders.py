@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillspark.functions.columns import REVERSED_STATUSES, is_blank, is_open
+from tillspark.functions.columns import REVERSED_STATUSES, is_blank, is_open, utc_date
 
 
 def sale_line_details(lines: DataFrame, products: DataFrame, sale_ids: DataFrame | None = None) -> DataFrame:
@@ -216,3 +216,46 @@ SELECT sale_id AS id,
        count(*) AS events_applied
 FROM e GROUP BY sale_id
 """
+
+
+def order_prep_times(tickets: DataFrame, events: DataFrame) -> DataFrame:
+    """Kitchen speed per origin branch and UTC day: minutes from an order's first event to
+    ready and to completed.
+
+    Per order (events of unknown sales are left out) the first event time and
+    the first times a status of exactly ``ready`` and ``completed`` was
+    received are found with one aggregation; averages per branch and day of
+    the first event follow. Orders never ready or completed count only in
+    ``orders``.
+    """
+    known = tickets.select(F.col("id").alias("sale_id"), "branch_id")
+    status, at = F.col("status"), F.col("received_at")
+    per_order = (events.where(at.isNotNull()).groupBy("sale_id")
+                 .agg(F.min(at).alias("_first"), F.min(F.when(status == "ready", at)).alias("_ready"),
+                      F.min(F.when(status == "completed", at)).alias("_done"))
+                 .join(known, "sale_id"))
+
+    def minutes(later):
+        return (F.unix_micros(F.col(later)) - F.unix_micros(F.col("_first"))) / F.lit(60_000_000.0)
+
+    return (per_order.groupBy(utc_date("_first").alias("day"), "branch_id")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count("_ready").alias("ready_orders"), F.avg(minutes("_ready")).alias("avg_minutes_to_ready"),
+                 F.count("_done").alias("completed_orders"),
+                 F.avg(minutes("_done")).alias("avg_minutes_to_complete")))
+
+
+ORDER_PREP_TIMES_SQL = """
+WITH o AS (
+  SELECT e.sale_id, min(e.received_at) AS first_at,
+         min(e.received_at) FILTER (WHERE e.status = 'ready') AS ready_at,
+         min(e.received_at) FILTER (WHERE e.status = 'completed') AS done_at
+  FROM order_events e WHERE e.received_at IS NOT NULL GROUP BY e.sale_id)
+SELECT CAST(timezone('UTC', o.first_at) AS DATE) AS day, t.branch_id, count(*) AS orders,
+       count(o.ready_at) AS ready_orders,
+       avg((epoch_us(o.ready_at) - epoch_us(o.first_at)) / 60000000.0) AS avg_minutes_to_ready,
+       count(o.done_at) AS completed_orders,
+       avg((epoch_us(o.done_at) - epoch_us(o.first_at)) / 60000000.0) AS avg_minutes_to_complete
+FROM o JOIN tickets t ON t.id = o.sale_id
+GROUP BY ALL
+"""

@@ -191,6 +191,12 @@ def kitchen_board(spark: SparkSession, root: str, day: str = "2025-06-14", show_
                                 branch_id=branch_id)
 
 
+def order_prep_times(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from an order's first event to ready and to completed, per branch and day."""
+    t = _tables(spark, root)
+    return orders.order_prep_times(t.tickets, t.order_events)
+
+
 def staff_directory(spark: SparkSession, root: str) -> DataFrame:
     """Staff with branch names."""
     t = _tables(spark, root)
