@@ -136,6 +136,24 @@ def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str
     return survivors.unionByName(kept).select(*cols)
 
 
+def _row_hash(df: DataFrame, cols) -> DataFrame:
+    # NaN is hashed as one value, and -0.0 as 0.0, so equal values hash alike.
+    fields = []
+    for f in df.schema.fields:
+        if f.name not in cols:
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        fields.append(c)
+    return df.select(F.xxhash64(*fields).alias("_h"))
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows of ``after`` with no identical row in ``before`` (NULL equals NULL, NaN equals NaN)."""
-    return after.select(*before.columns).exceptAll(before)
+    """Rows of ``after`` with no identical row in ``before`` (NULL equals NULL, NaN equals NaN).
+
+    Rows are compared by a 64-bit hash of all columns, as multisets, so only
+    eight bytes per row are shuffled instead of whole rows.
+    """
+    cols = before.columns
+    return _row_hash(after, cols).exceptAll(_row_hash(before, cols))
