@@ -227,3 +227,24 @@ def test_viewer_pinning_per_screen(spark, shop):
     assert seen("reports") == {"cash1": 3, "chef": 6, "boss": 6, "float": 6}
     assert seen("orders") == {"cash1": 3, "chef": 2, "boss": 6, "float": 6}
     assert seen("kitchen") == {"cash1": 3, "chef": 2, "boss": 3, "float": 6}
+
+
+def test_search_rules(spark):
+    from tillspark.operators import customers
+    # Made-up catalog and customers with mixed case, non-ASCII and wildcard characters.
+    products = frame(spark, "products", [(1, "Iced LATTE", 3.0, 1.0, 1, "L-1", 5, None, 5),
+                                         (2, "Crème Brûlée", 4.0, 1.0, 2, "CB", 5, None, 5),
+                                         (3, None, 1.0, 1.0, 2, "latte-sku", 5, None, 5),
+                                         (4, "Tea", 1.0, 1.0, 2, None, 5, None, 5)])
+    assert sorted(r.id for r in inventory.search_products(products, "LaTtE").collect()) == [1, 3]
+    assert [r.id for r in inventory.search_products(products, "CRÈME").collect()] == [2]
+    assert sorted(r.id for r in inventory.search_products(products, "  ").collect()) == [1, 2, 3, 4]
+    assert [r.id for r in inventory.search_products(products, "latte", category_id=2).collect()] == [3]
+    people = frame(spark, "shoppers", [(i, f"Name{i}", f"555-{i:03d}", None, None, None) for i in range(1, 151)]
+                   + [(200, "50%_off", None, None, None, None)])
+    found = customers.search_shoppers(people, "name1").collect()
+    assert [r.id for r in found] == [1] + list(range(10, 20)) + list(range(100, 109))
+    assert [r.rank for r in found] == list(range(1, 21))
+    assert len(customers.search_shoppers(people, None).collect()) == 100
+    # "_" matches any one character, so "me1_" needs a character after the 1.
+    assert [r.id for r in customers.search_shoppers(people, "me1_").collect()] == list(range(10, 20)) + list(range(100, 110))
