@@ -6,6 +6,10 @@ frequency that the corpus gives it. The vocabulary's own scores segment the corp
 words once; how often each piece is used there then adjusts its score. The share of single-occurrence words in the corpus
 sets the weight of the paths through pieces, so a word the corpus does not hold still has a
 probability that fits its spelling.
+
+Word frequencies differ by language. A text's probability is therefore the sum, over the corpus's
+main languages, of the language's share times the text's probability in it. The text's own
+language is not asked for.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from tillspark.llm.unigram import START, all_segmentations, best_segmentation, f
 
 SMOOTHING = 0.1
 HEAD_WORDS = 100_000
+LANGUAGES = 8
+LANGUAGE_WEIGHT = 0.95
 PRIOR_PIECES = 10_000
 
 
@@ -83,41 +89,53 @@ def score_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame
     are told apart by value; rows with the same id are scored as one text.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    lowered = split_words(ascii_lower(F.col("text")))
-    tokens = docs.select("doc_id", held_out.alias("held_out"), F.explode(lowered).alias("word"))
-    counts = stage(tokens.groupBy("word").agg(F.count_if(~F.col("held_out")).alias("seen"),
-                                              F.count(F.lit(1)).alias("used")), "word-counts")
-    sums = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0),
-                      F.count_if(F.col("seen") == 1)).first()
-    ends = docs.where(~held_out).count()
-    total, kinds, once = sums[0] + ends, sums[1] + (ends > 0), sums[2]
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    docs = docs.select("doc_id", "text", lang.alias("lang"), held_out.alias("held_out"))
+    ends = docs.where("NOT held_out").count()
+    main = docs.where("NOT held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    tokens = docs.select("doc_id", "held_out", "lang", F.explode(split_words(ascii_lower(F.col("text")))).alias("word"))
+    in_lang = [f"seen_{i}" for i in range(len(main))]
+    learns = ~F.col("held_out")
+    counts = stage(tokens.groupBy("word").agg(
+        F.count_if(learns).alias("seen"), F.count(F.lit(1)).alias("used"),
+        *[F.count_if(learns & F.col("lang").eqNullSafe(F.lit(r["lang"]))).alias(c) for c, r in zip(in_lang, main)]), "word-counts")
+    sums = counts.agg(F.count_if(F.col("seen") > 0).alias("kinds"), F.count_if(F.col("seen") == 1).alias("once"),
+                      *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["seen", *in_lang]]).first()
+    total, kinds = sums["seen"] + ends, sums["kinds"] + (ends > 0)
     below = SMOOTHING + total + SMOOTHING * kinds  # N + 0.1 * (V + 1)
-    spelling = min(0.5, max(once, 1) / max(total, 2))
+    spelling = min(0.5, max(sums["once"], 1) / max(total, 2))
+    sizes = [sums[c] + r["count"] for c, r in zip(in_lang, main)]
 
-    def base(seen):
-        return F.log10((seen + SMOOTHING) / F.lit(float(below)))
+    def in_language(seen_there, size: int, seen):
+        return (1 - spelling) * (LANGUAGE_WEIGHT * seen_there / max(size, 1) + (1 - LANGUAGE_WEIGHT) * seen / max(total, 1))
 
-    word_share = (1 - spelling) * F.col("seen") / max(total, 1)
+    # An unseen word stays in log space: a long one is less likely than the smallest double.
+    unseen = (F.col("spelled") + math.log(spelling)) / math.log(10)
+    models = [f"model_{i}" for i in range(len(main))]
     scored = stage(_spelling_scores(counts, model_file).select(
-        "word", "used", (F.col("seen") > 0).cast("long").alias("known"), base(F.col("seen")).alias("base"),
-        # An unseen word stays in log space: a long one is less likely than the smallest double.
-        F.when(F.col("seen") == 0, (F.col("spelled") + math.log(spelling)) / math.log(10))
-        .otherwise(F.log10(word_share + spelling * F.exp("spelled"))).alias("model")), "word-scores")
+        "word", "used", (F.col("seen") > 0).cast("long").alias("known"),
+        F.log10((F.col("seen") + SMOOTHING) / F.lit(float(below))).alias("base"),
+        *[F.when(F.col("seen") == 0, unseen).otherwise(
+            F.log10(in_language(F.col(c), size, F.col("seen")) + spelling * F.exp("spelled"))).alias(m)
+          for m, c, size in zip(models, in_lang, sizes)]), "word-scores")
 
     # The most used words are looked up in place. What is left, a small part of all tokens, is joined by a shuffle.
+    values = ["known", "base", *models]
     head = stage(scored.orderBy(F.desc("used"), "word").limit(HEAD_WORDS).drop("used"), "head-words")
     looked = tokens.select("doc_id", "word").join(F.broadcast(head), "word", "left")
-    looked = looked.groupBy("doc_id", F.when(F.col("known").isNull(), F.col("word")).alias("word")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("model").alias("model"))
-    parts = stage(looked, "document-words")
+    parts = stage(looked.groupBy("doc_id", F.when(F.col("known").isNull(), F.col("word")).alias("word")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in values]), "document-words")
     rest = parts.where("word IS NOT NULL").select("doc_id", "word", "n").join(scored.drop("used"), "word").select(
-        "doc_id", "n", *[(F.col(c) * F.col("n")).alias(c) for c in ("known", "base", "model")])
+        "doc_id", "n", *[(F.col(c) * F.col("n")).alias(c) for c in values])
     words = parts.where("word IS NULL").drop("word").unionByName(rest).groupBy("doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n", "known", "base", "model")])
-    end_base = math.log10((ends + SMOOTHING) / below)
-    end_model = math.log10(max((1 - spelling) * ends / max(total, 1), 0.1 / below))
-    return docs.select("doc_id", held_out.alias("held_out")).join(words, "doc_id", "left").select(
+        *[F.sum(c).alias(c) for c in ["n", *values]])
+    ended = [math.log10(max(size, 1) / max(sum(sizes), 1)) + math.log10(max(in_language(r["count"], size, ends), 0.1 / below))
+             for r, size in zip(main, sizes)]
+    whole = [F.coalesce(m, F.lit(0.0)) + e for m, e in zip(models, ended)] or [F.lit(math.log10(0.1))]
+    top = F.greatest(*whole) if len(whole) > 1 else whole[0]
+    every = sum((F.pow(F.lit(10.0), x - top) for x in whole), F.lit(0.0))
+    return docs.select("doc_id", "held_out").join(words, "doc_id", "left").select(
         "doc_id", "held_out", (F.coalesce("n", F.lit(0)) + 1).alias("n_tokens"),
         (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.coalesce("base", F.lit(0.0)) + end_base).alias("base_score"),
-        (F.coalesce("model", F.lit(0.0)) + end_model).alias("score"))
+        (F.coalesce("base", F.lit(0.0)) + math.log10((ends + SMOOTHING) / below)).alias("base_score"),
+        (top + F.log10(every)).alias("score"))

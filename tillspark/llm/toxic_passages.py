@@ -1,32 +1,35 @@
 """Find toxic passages and score documents for toxicity.
 
-Labelled texts give every token a log-odds score between toxic and other texts, under
-a Dirichlet prior that follows the token's overall frequency. A linear-time scan of a
+Labelled texts give every token a log-odds score between toxic and other texts, by how many
+texts hold it and under a Dirichlet prior that follows its overall frequency. A linear-time scan of a
 text finds all its maximal-scoring passages. How high a passage must score to mean anything
 depends on the text's length: the largest score of a harmless text follows an
 extreme-value distribution, which is fitted on the labelled texts. A document's score
 is the calibrated evidence of its significant passages.
 
-A token is a lower-cased run of letters. It takes the score of its most telling beginning of
-``STEMS`` letters, so that inflected and compound forms share their evidence.
+A token is a lower-cased run of letters. It takes the score of its longest known
+beginning of ``STEMS`` letters, so that inflected and compound forms share their evidence.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillspark.llm.text import shingle_hashes, stage
+
 STEMS = (3, 4, 5, 6)
 TRAIN_ROWS = 12_000
 MAX_TOKENS = 50_000
-PRIOR = 10.0
+PRIOR = 0.01
+PRIOR_TEXTS = 0.5
+NEUTRAL_TEXTS = 3
 MIN_Z = 4.0
 EXPECTED = 0.01
 KNOWN_TOKENS = 400_000
@@ -78,7 +81,7 @@ def maximal_segments(scores: list[tuple[int, float]], gap: float) -> list[tuple[
 class ToxicityModel:
     """Token scores, the extreme-value distribution's ``rate`` and ``scale``, and the calibration."""
 
-    scores: dict[str, tuple[float, float]]  # stem: score, z value
+    scores: dict[str, float | None]  # None: a stem that scores like any token, unlike its own beginning
     gap: float
     rate: float
     scale: float
@@ -93,8 +96,8 @@ class ToxicityModel:
             self.known.clear()
             new = set(words)
         for word in new:
-            found = [self.scores[s] for s in stems(word) if s in self.scores]
-            self.known[word] = max(found, key=lambda f: (abs(f[1]), f[0]))[0] if found else None
+            found = [s for s in stems(word) if s in self.scores]
+            self.known[word] = self.scores[max(found, key=len)] if found else None
         return [(i, s) for i, s in enumerate(map(self.known.__getitem__, words)) if s is not None]
 
     def passages(self, text: str | None) -> list[tuple[int, int, float]]:
@@ -119,7 +122,7 @@ class ToxicityModel:
 
 def _token_scores(toxic: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each token and its z value, given its counts in toxic and in other texts."""
-    prior = PRIOR * (toxic + other) / max((toxic + other).sum(), 1) * len(toxic) ** 0.5 + 0.01
+    prior = PRIOR * (toxic + other) + PRIOR_TEXTS
     a, b = toxic + prior, other + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
     return odds, odds / np.sqrt(1 / a + 1 / b)
@@ -145,15 +148,23 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityM
     """
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+    @F.pandas_udf("long")
+    def lowest_shingle(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(s[0].view(np.int64)) if len(s := shingle_hashes(t, 4)) else 0 for t in texts])
+
+    # Copies of one text would pass off its chance words as toxic. Near copies mostly share their lowest shingle hash.
+    alike = Window.partitionBy("_lowest", "toxic").orderBy("doc_id", "text")
+    texts = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                  .withColumn("_lowest", lowest_shingle("text")).withColumn("_n", F.row_number().over(alike))
+                  .where("_n = 1").select("text", "toxic"), "labelled-texts")
 
     def count(batches):
         seen: dict[str, list[int]] = {}
         for pdf in batches:
             for text, toxic in zip(pdf["text"], pdf["toxic"]):
-                for word, n in Counter(tokens(text)).items():
-                    for stem in stems(word):
-                        seen.setdefault(stem, [0, 0])[int(toxic == 1)] += n
+                for stem in set().union(*map(stems, set(tokens(text)))):
+                    seen.setdefault(stem, [0, 0])[int(toxic == 1)] += 1
         yield pd.DataFrame([(w, *n) for w, n in seen.items()], columns=["token", "other", "toxic"])
 
     counted = texts.mapInPandas(count, "token string, other long, toxic long").groupBy("token").agg(
@@ -169,7 +180,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityM
     strong &= (odds > 0.5) | (odds < -0.5)
     share = (other + 0.5) / (other + 0.5).sum()
     rate = _rate(np.where(strong, odds, rest), share)
-    model = ToxicityModel(dict(zip(table["token"][strong], zip(odds[strong].tolist(), z[strong].tolist()))), rest, rate, 1.0)
+    scores: dict[str, float | None] = dict(zip(table["token"][strong], odds[strong].tolist()))
+    plain = [t for t in table["token"][~strong & (other >= NEUTRAL_TEXTS)] if any(t[:n] in scores for n in STEMS if n < len(t))]
+    model = ToxicityModel(scores | dict.fromkeys(plain), rest, rate, 1.0)
 
     def best(batches):
         for pdf in batches:
