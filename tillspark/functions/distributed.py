@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillspark.session import new_output_dir
+
 
 def chunked_running(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column],
                     chunk_order: Sequence[Column] | None = None, value: str | None = None,
@@ -58,14 +60,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
 
     Rows are range-partitioned and sorted, each row takes its position inside
     its partition, and the row counts of earlier partitions are added. Only
-    one row per partition is ever gathered, so the sort stays distributed.
+    one row per partition is ever gathered, so the sort stays distributed. The
+    sorted rows are written to the shared folder first: computed twice, they could
+    be cut at other bounds than those that were counted.
     ``order`` must be a total order (end it with a unique key).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pos", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_part", F.shiftrightunsigned("_pos", 33))
+    path = new_output_dir(spark, "ranked")
+    ordered.write.parquet(path)
+    ordered = spark.read.schema(ordered.schema).parquet(path).withColumn("_part", F.shiftrightunsigned("_pos", 33))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -79,7 +79,10 @@ def explode_audit_details(logs: DataFrame) -> DataFrame:
     and the details unchanged as value; NULL details give one row of NULLs.
     A repeated key keeps its last value.
     """
-    as_map = F.from_json("details", "map<string,string>", {"mode": "PERMISSIVE"})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Inside an array, text after the object makes the JSON broken or a second element.
+    listed = F.from_json(F.concat(F.lit("["), "details", F.lit("]")), "array<map<string,string>>", strict)
+    as_map = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     parsed = logs.select(F.col("id").alias("log_id"), "details", as_map.alias("_fields"))
     # A key written twice keeps its last value: drop an entry when a later one has its key.
     entries = F.map_entries("_fields")

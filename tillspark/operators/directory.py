@@ -163,11 +163,12 @@ def staff_activity(tickets: DataFrame, logs: DataFrame, adjustments: DataFrame,
     status updates and stock adjustments.
 
     The three sources are tagged and unioned, then aggregated once, so the
-    whole report costs one shuffle; a missing user counts as System.
+    whole report costs one shuffle; a missing user counts as System. A sale
+    whose status was never set counts as completed.
     """
     sales = tickets.where(F.col("timestamp").isNotNull()).select(
         user_or_system("completed_by").alias("username"), period_start("timestamp", grain).alias("period_start"),
-        F.lit(1).alias("sales_count"), F.when(is_booked(), zero_if_null("total")).otherwise(0.0).alias("booked_total"),
+        F.when(F.coalesce("status", F.lit("completed")) == "completed", 1).otherwise(0).alias("sales_count"), F.when(is_booked(), zero_if_null("total")).otherwise(0.0).alias("booked_total"),
         F.lit(0).alias("reversals"), F.lit(0).alias("status_updates"), F.lit(0).alias("stock_adjustments"))
     logged = logs.where(F.col("timestamp").isNotNull() & F.col("action").isin("REFUND", "VOID", "UPDATE_STATUS")).select(
         user_or_system("username").alias("username"), period_start("timestamp", grain).alias("period_start"),
@@ -194,7 +195,8 @@ SELECT username, period_start, CAST(sum(s) AS BIGINT) AS sales_count, sum(b) AS
        CAST(sum(r) AS BIGINT) AS reversals, CAST(sum(u) AS BIGINT) AS status_updates,
        CAST(sum(a) AS BIGINT) AS stock_adjustments
 FROM (
-  SELECT {_USER.format(c='completed_by')} AS username, {_MONTH_OF.format(c='"timestamp"')} AS period_start, 1 AS s,
+  SELECT {_USER.format(c='completed_by')} AS username, {_MONTH_OF.format(c='"timestamp"')} AS period_start,
+         CASE WHEN coalesce(status, 'completed') = 'completed' THEN 1 ELSE 0 END AS s,
          CASE WHEN status IS NULL OR status IN ('completed', 'pending', 'preparing', 'ready')
               THEN coalesce(total, 0.0) ELSE 0.0 END AS b, 0 AS r, 0 AS u, 0 AS a
   FROM tickets WHERE "timestamp" IS NOT NULL

@@ -118,7 +118,7 @@ def validate_product_submissions(raw: DataFrame, allow_free: bool = False) -> tu
 
     A row needs a non-blank name and a price read from leading digits; unless
     ``allow_free``, the price must not be 0. Cost and stock default to 0 and the
-    low-stock threshold to 5. Returns (accepted rows, rejects with a reason);
+    low-stock threshold to 5. A whole number too large to store rejects the row. Returns (accepted rows, rejects with a reason);
     both keep ``submission_id``.
     """
     price = _leading_number("price")
@@ -126,16 +126,19 @@ def validate_product_submissions(raw: DataFrame, allow_free: bool = False) -> tu
               .when(price.isNull(), F.lit("bad_price")))
     if not allow_free:
         reason = reason.when(price == 0, F.lit("free_price"))
+    for name in ("category_id", "stock", "low_stock_threshold"):
+        number = _leading_number(name)
+        reason = reason.when(number.isNotNull() & number.try_cast("long").isNull(), F.lit(f"bad_{name}"))
     checked = raw.withColumn("reason", reason)
     accepted = (checked.where(F.col("reason").isNull())
                 .select("submission_id", F.trim("name").alias("name"), price.alias("price"),
                         F.coalesce(_leading_number("cost_price"), F.lit(0.0)).alias("cost_price"),
-                        _leading_number("category_id").cast("long").alias("category_id"),
+                        _leading_number("category_id").try_cast("long").alias("category_id"),
                         F.when(F.trim("sku") != "", F.col("sku")).alias("sku"),
-                        F.coalesce(_leading_number("stock").cast("long"), F.lit(0).cast("long")).alias("stock"),
+                        F.coalesce(_leading_number("stock").try_cast("long"), F.lit(0).cast("long")).alias("stock"),
                         F.col("image_url"),
                         F.coalesce(F.when(_leading_number("low_stock_threshold") > 0,
-                                          _leading_number("low_stock_threshold").cast("long")),
+                                          _leading_number("low_stock_threshold").try_cast("long")),
                                    F.lit(5).cast("long")).alias("low_stock_threshold")))
     rejects = checked.where(F.col("reason").isNotNull()).select("submission_id", "name", "price", "reason")
     return accepted, rejects

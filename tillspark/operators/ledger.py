@@ -136,7 +136,8 @@ def apply_stock_adjustments(products: DataFrame, requests: DataFrame) -> tuple[D
         *[F.coalesce("_new", "stock").alias("stock") if c == "stock" else F.col(c) for c in products.columns])
     chunk = F.coalesce(utc_date("timestamp"), _no_day())
     order = [F.col("timestamp").asc_nulls_first(), F.col("id")]
-    ran = chunked_running(accepted, ["item_id"], chunk, order, value="adjustment", out="_moved")
+    # Unknown products drop out in the last join: a join by product before the sums would undo the split into days.
+    ran = chunked_running(requests, ["item_id"], chunk, order, value="adjustment", out="_moved")
     after = F.col("old_stock") + F.col("_moved")
     audit = ran.join(opening, "item_id").select(
         F.lit("items").alias("table_name"), F.col("item_id").alias("row_id"), F.lit("ADJUST_STOCK").alias("action"),

@@ -76,8 +76,8 @@ def kitchen_board(tickets: DataFrame, lines: DataFrame, products: DataFrame, day
     if branch_id is not None:
         orders = orders.where(F.col("branch_id") == F.lit(branch_id))
     orders = orders.select("id", "timestamp", "branch_id", "status")
-    counts = (lines.join(products.select(F.col("id").alias("item_id")), "item_id", "left_semi")
-              .join(orders.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
+    counts = (lines.join(orders.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
+              .join(products.select(F.col("id").alias("item_id")), "item_id", "left_semi")
               .groupBy(F.col("sale_id").alias("id"))
               .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units")))
     status = F.col("status")
@@ -219,7 +219,7 @@ FROM e GROUP BY sale_id
 
 
 def order_prep_times(tickets: DataFrame, events: DataFrame) -> DataFrame:
-    """Kitchen speed per origin branch and UTC day: minutes from an order's first event to
+    """Kitchen speed per origin branch and UTC day: minutes from an order's first status event to
     ready and to completed.
 
     Per order (events of unknown sales are left out) the first event time and
@@ -230,7 +230,8 @@ def order_prep_times(tickets: DataFrame, events: DataFrame) -> DataFrame:
     """
     known = tickets.select(F.col("id").alias("sale_id"), "branch_id")
     status, at = F.col("status"), F.col("received_at")
-    per_order = (events.where(at.isNotNull()).groupBy("sale_id")
+    has_status = status.isNotNull() | F.col("preparation_status").isNotNull()
+    per_order = (events.where(at.isNotNull() & has_status).groupBy("sale_id")
                  .agg(F.min(at).alias("_first"), F.min(F.when(status == "ready", at)).alias("_ready"),
                       F.min(F.when(status == "completed", at)).alias("_done"))
                  .join(known, "sale_id"))
@@ -250,7 +251,8 @@ WITH o AS (
   SELECT e.sale_id, min(e.received_at) AS first_at,
          min(e.received_at) FILTER (WHERE e.status = 'ready') AS ready_at,
          min(e.received_at) FILTER (WHERE e.status = 'completed') AS done_at
-  FROM order_events e WHERE e.received_at IS NOT NULL GROUP BY e.sale_id)
+  FROM order_events e WHERE e.received_at IS NOT NULL AND (e.status IS NOT NULL OR e.preparation_status IS NOT NULL)
+  GROUP BY e.sale_id)
 SELECT CAST(timezone('UTC', o.first_at) AS DATE) AS day, t.branch_id, count(*) AS orders,
        count(o.ready_at) AS ready_orders,
        avg((epoch_us(o.ready_at) - epoch_us(o.first_at)) / 60000000.0) AS avg_minutes_to_ready,

@@ -79,8 +79,8 @@ def update_records(table: DataFrame, changes: DataFrame, name: str) -> tuple[Dat
     """Overwrite every editable column of the rows named by ``changes.id``.
 
     The last change per id (by ``seq``) wins and replaces all columns it
-    carries, NULLs included. Unknown ids are rejected, as is a change that
-    would leave its unique key held by another row. Returns (new table,
+    carries, NULLs included. Unknown ids are rejected, as is a change to a
+    unique key that a stored row holds or an earlier change asks for. Returns (new table,
     applied changes, rejects).
     """
     editable = [c for c in changes.columns if c not in ("seq", "id")]
@@ -93,15 +93,16 @@ def update_records(table: DataFrame, changes: DataFrame, name: str) -> tuple[Dat
     candidate = checked.where(F.col("reason").isNull())
     if rules.unique and rules.unique in editable:
         key = rules.unique
-        untouched = table.join(candidate.select("id"), "id", "left_anti").select("id", key)
-        end_state = untouched.unionByName(candidate.select("id", key))
-        holders = (end_state.where(_key_present(key)).groupBy(key).agg(F.count(F.lit(1)).alias("_holders")))
-        old_keys = table.select("id", F.col(key).alias("_old_key"))
-        # Only a change that moves onto a key someone else holds is rejected.
-        flagged = (candidate.join(holders, key, "left").join(old_keys, "id", "left")
-                   .withColumn("reason", F.when((F.col("_holders") > 1) & ~F.col(key).eqNullSafe(F.col("_old_key")),
-                                                F.lit("taken_key")))
-                   .drop("_holders", "_old_key"))
+        # A row may move to a key that no stored row holds, even if its holder asks for another, and
+        # that no earlier request claims.
+        held = table.where(_key_present(key)).select(key).distinct().withColumn("_held", F.lit(True))
+        moves = ~F.col(key).eqNullSafe(F.col("_old_key"))
+        asked = candidate.join(table.select("id", F.col(key).alias("_old_key")), "id", "left")
+        claims = asked.where(moves & _key_present(key)).groupBy(key).agg(F.min("seq").alias("_first"))
+        taken = moves & (F.col("_held") | (F.col("seq") > F.col("_first")))
+        flagged = (asked.join(held, key, "left").join(claims, key, "left")
+                   .withColumn("reason", F.when(taken, F.lit("taken_key")))
+                   .drop("_held", "_first", "_old_key"))
         checked = checked.where(F.col("reason").isNotNull()).unionByName(flagged)
     applied = checked.where(F.col("reason").isNull())
     rejects = checked.where(F.col("reason").isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tillspark.session import is_missing_path
 from tillspark.sources.tables import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, UNIQUE_NAMES
 
 # Column names never written to a backup.
@@ -74,7 +75,9 @@ def read_backup(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
         raw = (spark.read.schema(_with_corrupt(schema)).option("mode", "PERMISSIVE")
                .option("timestampFormat", TIMESTAMP_FORMAT)
                .option("columnNameOfCorruptRecord", CORRUPT).json(f"{folder.rstrip('/')}/*/{name}"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         empty = spark.createDataFrame([], schema)
         return (empty.withColumn("_source_file", F.lit(None).cast("string"))
                 .withColumn("_order", F.lit(None).cast("struct<f:string,b:long,r:long>")),
