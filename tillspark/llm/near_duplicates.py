@@ -26,7 +26,7 @@ SKETCH = 64
 # Two documents of similarity 0.8 share 51 of 64 union-sketch values on average. Fewer than 35 happens once in a million.
 SHARED = 35
 SLACK = 0.25
-BLOCK = 512
+BLOCK = 1024
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -59,18 +59,11 @@ def _lists(reps: DataFrame, percent: int) -> DataFrame:
 def _estimate(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Similarity of each pair by the union of their sketches, and whether both sketches are whole sets."""
     sketches = [s[:SKETCH] for s in sets]
-    values, column = np.unique(np.concatenate(sketches), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sketches])
-    held = np.zeros((len(sets), len(values)), np.float32)
-    held[row, column] = 1
-    common = held @ held.T
     whole = np.array([len(s) <= SKETCH for s in sets])
     # A sketch knows all of its set up to its largest value. Pairs are compared up to the smaller one.
-    reach = np.full(len(sets), len(values) - 1)
-    np.maximum.at(last := np.zeros(len(sets), int), row, column)
-    reach[~whole] = last[~whole]
-    below = np.cumsum(held, axis=1, dtype=np.float32)[:, reach]
-    mine = np.minimum(below, np.diag(below)[:, None])
+    reach = np.array([np.iinfo(np.uint64).max if all_of_it else s[-1] for s, all_of_it in zip(sketches, whole)], np.uint64)
+    below = np.stack([np.searchsorted(s, reach, side="right") for s in sketches]).astype(np.float32)
+    common, mine = _overlaps(sketches), np.minimum(below, np.diag(below)[:, None])
     return common / np.maximum(mine + mine.T - common, 1), whole[:, None] & whole[None]
 
 
@@ -80,7 +73,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     some = uses > 1  # a value of one set alone is in no overlap
     place, kept = np.cumsum(some) - 1, some[column]
-    row, column, total = row[kept], place[column[kept]], np.zeros((len(sets), len(sets)))
+    row, column, total = row[kept], place[column[kept]], np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     for low in range(0, int(some.sum()), 4096):
@@ -175,12 +168,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
     def whole_sets(batches):
         for pdf in batches:
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "set": [shingle_hashes(t, width).tobytes() for t in pdf["text"]]})
-    sets = stage(docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
+    listed = lists.select("doc_id").distinct()
+    sets = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi")
                  .mapInPandas(whole_sets, "doc_id long, set binary"), "whole-sets")
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
     cells = (lists.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64("doc_id"), "_blocks").cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-             .where("_own != _other OR _blocks = 1")  # a pair of blocks also covers the pairs inside each
+             # A pair of blocks also covers the pairs inside each, so a block meets itself only if it is alone.
+             .withColumn("_other", F.explode(F.when(F.col("_blocks") == 1, F.array(F.lit(0))).otherwise(
+                 F.array_remove(F.sequence(F.lit(0), F.col("_blocks") - 1), F.col("_own")))))
              .select("value", F.least("_own", "_other").alias("a"), F.greatest("_own", "_other").alias("b"), "doc_id"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (cells.join(sets, "doc_id").repartition(tasks, "value", "a", "b").sortWithinPartitions("value", "a", "b")
