@@ -27,6 +27,7 @@ SKETCH = 64
 SHARED = 35
 SLACK = 0.25
 BLOCK = 1024
+BROADCAST_IDS = 1_000_000
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -168,7 +169,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
     def whole_sets(batches):
         for pdf in batches:
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "set": [shingle_hashes(t, width).tobytes() for t in pdf["text"]]})
-    listed = lists.select("doc_id").distinct()
+    listed = stage(lists.select("doc_id").distinct(), "listed-documents")
+    if listed.count() <= BROADCAST_IDS:  # 8 bytes each; more are joined by a shuffle
+        listed = F.broadcast(listed)
     sets = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi")
                  .mapInPandas(whole_sets, "doc_id long, set binary"), "whole-sets")
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
