@@ -74,7 +74,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, coverage: floa
     usable = vectors.withColumn("_query", F.coalesce(is_query, F.lit(False))).where(good).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "_query").withColumn(
         "_same", F.xxhash64("embedding"))
-    fit = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toPandas()["embedding"]
+    # The hashes alone decide first, so that tasks send no vectors that are not used.
+    last = usable.select(F.xxhash64("vec_id").alias("_h")).orderBy("_h").limit(FIT_ROWS).agg(F.max("_h")).first()[0]
+    fit = usable.where(F.xxhash64("vec_id") <= F.lit(last)).select("embedding").limit(FIT_ROWS).toPandas()["embedding"]
     schema = "query_id long, rank int, vec_id long, score double"
     if not len(fit):
         return spark.createDataFrame([], schema)
