@@ -114,8 +114,11 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
     Each gives its first ``SAMPLE_CHARS`` characters. Too few texts give an empty dictionary.
     """
     import zstandard
-    sample = (docs.where("text != ''").select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, SAMPLE_CHARS).alias("t"))
-              .orderBy("h", "t").limit(DICTIONARY_TEXTS).collect())
+    hashed = docs.where("text != ''").withColumn("_h", F.xxhash64("doc_id"))
+    # The hashes alone decide first, so that tasks send no texts that are not used.
+    last = hashed.select("_h").orderBy("_h").limit(DICTIONARY_TEXTS).agg(F.max("_h")).first()[0]
+    sample = hashed.where(F.col("_h") <= F.lit(last)).select(F.substring("text", 1, SAMPLE_CHARS).alias("t")).limit(
+        DICTIONARY_TEXTS).collect()
     ids = TextEncoder(tokenizer_json).encode([r["t"] for r in sample]) if sample else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes() if len(ids) >= 50 else b""
