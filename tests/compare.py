@@ -20,6 +20,8 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
+    if hasattr(v, "asDict"):  # a struct, which DuckDB returns as a dictionary
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
@@ -31,8 +33,6 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if pd.isna(v) if not isinstance(v, (str, bytes)) else False:

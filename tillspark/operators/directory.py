@@ -106,6 +106,26 @@ def build_receipts(tickets: DataFrame, lines: DataFrame, branches: DataFrame, se
         F.coalesce("line_count", F.lit(0)).alias("line_count"))
 
 
+def itemised_receipts(receipts: DataFrame, tickets: DataFrame, lines: DataFrame, products: DataFrame,
+                      shoppers: DataFrame) -> DataFrame:
+    """Receipts (of :func:`build_receipts`) with every item sold and the customer's contact details.
+
+    Lines of unknown products are left out. A customer without a name shows no details.
+    """
+    names = products.select(F.col("id").alias("item_id"), "name")
+    amount = F.coalesce("quantity", F.lit(0)) * zero_if_null("price_at_sale")
+    line = F.struct(F.col("id").alias("line_id"), "name", "quantity", amount.alias("amount"))
+    per_sale = lines.join(names, "item_id").groupBy("sale_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    contact = shoppers.where(_present(F.col("name")).isNotNull()).select(
+        F.col("id").alias("customer_id"), F.col("name").alias("customer_name"),
+        _present(F.col("phone")).alias("customer_phone"), _present(F.col("address")).alias("customer_address"))
+    # Walk-in sales stay out of the join.
+    sold_to = (tickets.where(F.col("customer_id").isNotNull()).select(F.col("id").alias("sale_id"), "customer_id")
+               .join(contact, "customer_id").drop("customer_id"))
+    return (receipts.drop("customer_name").join(sold_to, "sale_id", "left").join(per_sale, "sale_id", "left")
+            .withColumn("lines", F.coalesce("lines", F.array().cast(per_sale.schema["lines"].dataType))))
+
+
 STAFF_DIRECTORY_SQL = """
 SELECT s.id, s.username, s.role, s.branch_id,
        CASE WHEN s.branch_id IS NULL THEN NULL WHEN b.id IS NULL THEN 'Unknown Branch' ELSE b.name END AS branch_name,
@@ -209,3 +229,14 @@ FROM (
   FROM stock_adjustments WHERE "timestamp" IS NOT NULL)
 GROUP BY username, period_start
 """
+
+ITEMISED_RECEIPTS_SQL = """
+WITH items AS (
+  SELECT l.sale_id, list({'line_id': l.id, 'name': p.name, 'quantity': l.quantity,
+                          'amount': coalesce(l.quantity, 0) * coalesce(l.price_at_sale, 0)} ORDER BY l.id) AS lines
+  FROM ticket_lines l JOIN products p ON p.id = l.item_id GROUP BY l.sale_id
+)
+SELECT t.id AS sale_id, s.name AS customer_name, nullif(s.phone, '') AS customer_phone,
+       nullif(s.address, '') AS customer_address, coalesce(i.lines, []) AS lines
+FROM tickets t LEFT JOIN shoppers s ON s.id = t.customer_id AND s.name <> '' LEFT JOIN items i ON i.sale_id = t.id
+"""

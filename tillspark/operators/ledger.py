@@ -7,10 +7,10 @@ movements are spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillspark.functions.columns import user_or_system, utc_date
+from tillspark.functions.columns import month_start, period_bounds, user_or_system, utc_date, zero_if_missing
 from tillspark.functions.distributed import chunked_asof, chunked_running
 
 
@@ -104,6 +104,35 @@ def _ledger_with_overwrites(movements: DataFrame, stock_sets: DataFrame | None,
                       before.alias("balance_before"), after.alias("balance_after"))
 
 
+def stock_valuation_history(products: DataFrame, tickets: DataFrame, lines: DataFrame, adjustments: DataFrame,
+                            first: str, last: str) -> DataFrame:
+    """Stock and its value per product at the end of every month from ``first`` to ``last`` (``YYYY-MM``).
+
+    A product's stock is its balance after all movements, so later movements are taken off it. A unit costs
+    what the latest sale up to then froze, or else the product's current cost.
+    """
+    start, end = period_bounds("month", first)[2], period_bounds("month", last)[1].date()
+    # Months outside the range only matter as one sum before it and one after it.
+    month = F.least(F.greatest(month_start("at"), F.lit(start)), F.lit(end))
+    moved = (stock_movements(tickets, lines, adjustments).groupBy("item_id", month.alias("month"))
+             .agg(F.sum(F.coalesce("delta", F.lit(0))).alias("moved")))
+    times = tickets.where(F.col("timestamp").isNotNull()).select(F.col("id").alias("sale_id"), F.col("timestamp").alias("at"))
+    cost = F.col("cost_price_at_sale")
+    costs = (lines.where(cost.isNotNull() & ~F.isnan(cost)).join(times, "sale_id").groupBy("item_id", month.alias("month"))
+             .agg(F.max_by(cost, F.struct("at", "id")).alias("cost")))
+    months = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 MONTH"))
+    rows = (products.select(F.col("id").alias("item_id"), "stock", "cost_price", F.explode(months).alias("month"))
+            .join(moved, ["item_id", "month"], "left").join(costs, ["item_id", "month"], "left"))
+    in_time = Window.partitionBy("item_id").orderBy("month")
+    later = F.sum("moved").over(in_time.rowsBetween(1, Window.unboundedFollowing))
+    latest = F.last("cost", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("closing_stock", F.coalesce("stock", F.lit(0)) - F.coalesce(later, F.lit(0)))
+            .withColumn("unit_cost", F.coalesce(latest, zero_if_missing("cost_price")))
+            .where(F.col("month") < F.lit(end))
+            .select("item_id", "month", "closing_stock", "unit_cost",
+                    (F.col("closing_stock") * F.col("unit_cost")).alias("stock_value")))
+
+
 def stock_history(adjustments: DataFrame, item_ids: DataFrame | None = None) -> DataFrame:
     """Each item's adjustments ranked newest first (rows without time last), blank users as System."""
     if item_ids is not None:
@@ -172,3 +201,24 @@ SELECT a.item_id, coalesce(p.stock, 0) AS old_stock, CAST(sum(a.adjustment) AS B
 FROM stock_adjustments a JOIN products p ON p.id = a.item_id
 GROUP BY a.item_id, p.stock
 """
+
+STOCK_VALUATION_2024_2025_SQL = """
+WITH months AS (SELECT CAST(m AS DATE) AS month, m + INTERVAL 1 MONTH AS next FROM range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) r(m)),
+sold AS (
+  SELECT l.id, l.item_id, t.timestamp AT TIME ZONE 'UTC' AS sold_at, l.quantity, l.cost_price_at_sale AS cost
+  FROM ticket_lines l JOIN tickets t ON t.id = l.sale_id WHERE t.timestamp IS NOT NULL
+), moves AS (
+  SELECT item_id, sold_at, -coalesce(quantity, 0) AS delta FROM sold
+  UNION ALL SELECT item_id, timestamp AT TIME ZONE 'UTC', coalesce(adjustment, 0) FROM stock_adjustments WHERE timestamp IS NOT NULL
+), later AS (SELECT item_id, month, sum(delta) AS delta FROM moves JOIN months ON sold_at >= next GROUP BY ALL),
+costs AS (
+  SELECT item_id, month, arg_max(cost, (sold_at, id)) AS cost FROM sold JOIN months ON sold_at < next
+  WHERE cost IS NOT NULL AND NOT isnan(cost) GROUP BY ALL
+), valued AS (
+  SELECT p.id AS item_id, m.month, CAST(coalesce(p.stock, 0) - coalesce(l.delta, 0) AS BIGINT) AS closing_stock,
+         coalesce(c.cost, CASE WHEN isnan(p.cost_price) THEN 0 ELSE p.cost_price END, 0) AS unit_cost
+  FROM products p CROSS JOIN months m LEFT JOIN later l ON l.item_id = p.id AND l.month = m.month
+  LEFT JOIN costs c ON c.item_id = p.id AND c.month = m.month
+)
+SELECT *, closing_stock * unit_cost AS stock_value FROM valued
+"""

@@ -7,11 +7,12 @@ Unique keys are compared exactly; NULL keys never collide.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillspark.functions.columns import is_blank
 
@@ -163,28 +164,31 @@ def value_text(c: Column, dtype: str) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
-def diff_records(before: DataFrame, after: DataFrame, fields=PRODUCT_FIELDS, key: str = "id",
-                 image_field: str | None = "image_url") -> DataFrame:
-    """Change text per row present in both versions: ``Label: old -> new`` in field order.
+def change_text(old: Callable[[str], Column], new: Callable[[str], Column], types: StructType, fields=PRODUCT_FIELDS,
+                image_field: str | None = "image_url") -> Column:
+    """``Label: old -> new`` for every changed field, in field order; ``No changes`` if there is none.
 
-    An image change adds only ``Image updated``; a row with no change gets
-    ``No changes``.
+    ``old`` and ``new`` give a field's value by name. An image change adds only ``Image updated``.
     """
-    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c, _ in fields],
-                      *([F.col(image_field).alias("_b_img")] if image_field else []))
-    a = after.select(key, *[F.col(c).alias(f"_a_{c}") for c, _ in fields],
-                     *([F.col(image_field).alias("_a_img")] if image_field else []))
-    joined = b.join(a, key)
     parts = []
     for c, label in fields:
-        dtype = before.schema[c].dataType.simpleString()
-        old, new = F.col(f"_b_{c}"), F.col(f"_a_{c}")
-        text = F.format_string("%s: %s -> %s", F.lit(label), value_text(old, dtype), value_text(new, dtype))
-        parts.append(F.when(~old.eqNullSafe(new), text))
+        dtype = types[c].dataType.simpleString()
+        text = F.format_string("%s: %s -> %s", F.lit(label), value_text(old(c), dtype), value_text(new(c), dtype))
+        parts.append(F.when(~old(c).eqNullSafe(new(c)), text))
     if image_field:
-        parts.append(F.when(~F.col("_b_img").eqNullSafe(F.col("_a_img")), F.lit("Image updated")))
+        parts.append(F.when(~old(image_field).eqNullSafe(new(image_field)), F.lit("Image updated")))
     details = F.concat_ws(", ", *parts)
-    return joined.select(key, F.when(details == "", F.lit("No changes")).otherwise(details).alias("details"))
+    return F.when(details == "", F.lit("No changes")).otherwise(details)
+
+
+def diff_records(before: DataFrame, after: DataFrame, fields=PRODUCT_FIELDS, key: str = "id",
+                 image_field: str | None = "image_url") -> DataFrame:
+    """The :func:`change_text` of every row present in both versions."""
+    columns = [c for c, _ in fields] + ([image_field] if image_field else [])
+    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c in columns])
+    a = after.select(key, *[F.col(c).alias(f"_a_{c}") for c in columns])
+    text = change_text(lambda c: F.col(f"_b_{c}"), lambda c: F.col(f"_a_{c}"), before.schema, fields, image_field)
+    return b.join(a, key).select(key, text.alias("details"))
 
 
 def diff_settings(before: DataFrame, after: DataFrame, fields=SETTINGS_FIELDS) -> DataFrame:

@@ -8,6 +8,8 @@ day of its UTC period and the aggregation groups on that tag. Booked sales
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,12 +168,16 @@ def category_performance(tickets: DataFrame, lines: DataFrame, products: DataFra
     A product whose category is missing or unknown falls in one Uncategorized
     group; categories with equal names but different ids stay apart.
     """
+    return by_category(item_sales(tickets, lines, grain, policy=policy), products, categories, ["period_start"])
+
+
+def by_category(per_item: DataFrame, products: DataFrame, categories: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up item sales (``item_id``, ``total_revenue``, ``total_cogs``) per ``keys`` and current category."""
     items = products.select(F.col("id").alias("item_id"), "category_id")
     cats = categories.select(F.col("id").alias("category_id"), F.col("id").alias("_cat"),
                              F.col("name").alias("_cat_name"))
-    per_item = item_sales(tickets, lines, grain, policy=policy).join(items, "item_id")
-    return (per_item.join(cats, "category_id", "left")
-            .groupBy("period_start", F.col("_cat").alias("category_id"),
+    return (per_item.join(items, "item_id").join(cats, "category_id", "left")
+            .groupBy(*keys, F.col("_cat").alias("category_id"),
                      F.coalesce(F.col("_cat_name"), F.lit("Uncategorized")).alias("category_name"))
             .agg(F.sum("total_revenue").alias("revenue"),
                  F.sum("total_cogs").alias("cost"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillspark.operators import audit as audit_ops
-from tillspark.operators import checkout, customers, inventory, ledger, orders, reports, reversals
+from tillspark.operators import (checkout, customers, directory, edits, inventory, ledger, links, loyalty, orders, records,
+                                 reports, reversals, scopes)
 from tillspark.session import new_output_dir, use_utc
 from tillspark.sources import backup, csv_export, legacy
 from tillspark.sources.tables import STORED_TABLES, Tables
@@ -152,6 +153,47 @@ def period_sales_reports(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(f"{out}/overview")
 
 
+def sales_summary_by_scope(spark: SparkSession, root: str, out: str | None = None, grain: str | None = None,
+                           anchor: str | None = None, branch_id: int | None = None) -> DataFrame:
+    """Sales, payment methods, items and categories of every day, month and year, per branch and for all.
+
+    With a ``grain``, only periods of that size are reported, with an ``anchor`` only the one holding that date
+    (a day if no grain is given), and with a ``branch_id`` only that branch.
+    """
+    t, out = _setup(spark, root, out, "scope-summary")
+    if anchor is not None:
+        grain = grain or "day"
+    grains = (grain,) if grain else scopes.GRAINS
+    tickets = reports.sales_in_period(t.tickets, grain or "day", anchor, branch_id).drop("period_start")
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        if branch_id is not None:
+            return rows.where(F.col("branch_id") == branch_id)
+        return rows if anchor is None else rows.where(F.col("branch_id").isNull())
+
+    items = staged(chosen(scopes.scope_items(tickets, t.ticket_lines, t.products, grains)), f"{out}/items")
+    write_all([(chosen(scopes.scope_totals(tickets, grains)), f"{out}/summary"),
+               (chosen(scopes.scope_tenders(tickets, grains)), f"{out}/payment_methods"),
+               (scopes.scope_categories(items, t.products, t.small("categories")), f"{out}/categories")])
+    return spark.read.parquet(f"{out}/summary")
+
+
+def itemised_receipts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every ticket's full receipt; list its customer and items."""
+    t, out = _setup(spark, root, out, "receipts")
+    receipts = directory.build_receipts(t.tickets, t.ticket_lines, t.small("branches"), t.shop_settings, t.shoppers)
+    full = directory.itemised_receipts(receipts, t.tickets, t.ticket_lines, t.products, t.shoppers)
+    return staged(full, f"{out}/receipts").select("sale_id", "customer_name", "customer_phone", "customer_address", "lines")
+
+
+def broken_links_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count links to unknown records and write their rows to ``out/<table>.<column>``."""
+    t, out = _setup(spark, root, out, "broken-links")
+    write_all([(links.broken_rows(getattr(t, name), column, getattr(t, target)), f"{out}/{name}.{column}")
+               for name, column, target in links.LINKS])
+    return links.broken_links({name: getattr(t, name) for link in links.LINKS for name in (link[0], link[2])})
+
+
 # Clean-up and upgrades
 
 def clean_product_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -233,11 +275,47 @@ def apply_order_status_events(spark: SparkSession, root: str, out: str | None =
     return orders.status_summary(changed)
 
 
+def save_product_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the product form's requests; write products, rejects and an audit entry per change."""
+    t, out = _setup(spark, root, out, "product-edits")
+    checked = staged(edits.check_product_requests(t.products, t.product_requests), f"{out}/checked")
+    versions = staged(edits.with_previous_version(checked), f"{out}/versions")
+    base = _max_id(t.products)
+    write_all([
+        (edits.edited_products(t.products, checked, base), f"{out}/products"),
+        (checked.where(F.col("reason").isNotNull()).select(*t.product_requests.columns, "reason"), f"{out}/rejects"),
+        (audit_ops.audit_entries(edits.product_edit_audit(t.products, checked, versions, base), _max_id(t.edit_logs),
+                                 key="seq"), f"{out}/edit_logs"),
+    ])
+    return edits.product_edit_outcomes(checked, versions)
+
+
+def save_settings_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the settings form's requests; write settings and audit entries, and list every replaced value."""
+    t, out = _setup(spark, root, out, "settings-edits")
+    changes = staged(edits.setting_changes(t.small("shop_settings"), t.settings_requests), f"{out}/changes")
+    write_all([
+        (records.upsert_settings(t.shop_settings, changes.select("seq", "key", F.col("after").alias("value"))), f"{out}/shop_settings"),
+        (audit_ops.audit_entries(edits.setting_audit(changes), _max_id(t.edit_logs), key="seq"), f"{out}/edit_logs"),
+    ])
+    return changes.select("seq", "key", "before", "after")
+
+
+def merge_duplicate_shoppers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge customers registered more than once; write the customer table and the tickets under the kept ids."""
+    t, out = _setup(spark, root, out, "merge-shoppers")
+    people = staged(loyalty.duplicate_people(t.shoppers), f"{out}/people")
+    write_all([(loyalty.merge_shoppers(t.shoppers, people), f"{out}/shoppers"),
+               (loyalty.reassign_sales(t.tickets, people), f"{out}/tickets")])
+    return loyalty.merged_totals(people, t.tickets)
+
+
 def audit_all_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit entries for every change the batch jobs accept, numbered after the existing trail.
 
     Covers sale postings (CREATE), stock adjustments (ADJUST_STOCK), logged
-    reversals (REFUND, VOID) and order status events (UPDATE_STATUS).
+    reversals (REFUND, VOID), order status events (UPDATE_STATUS), and edits of
+    products and settings (CREATE, UPDATE, DELETE).
     """
     t, out = _setup(spark, root, out, "audit")
     posting = checkout.post_checkouts(t.checkouts, t.products, t.small("staff"),
@@ -245,5 +323,9 @@ def audit_all_changes(spark: SparkSession, root: str, out: str | None = None) ->
     _, _, adjusted, _ = ledger.apply_stock_adjustments(t.products, t.stock_adjustments)
     reversal = reversals.reverse_sales(t.tickets, t.ticket_lines, reversals.reversal_requests_from_log(t.edit_logs))
     status = orders.order_status_audit(orders.check_order_events(t.tickets, t.order_events))
-    entries = audit_ops.build_audit_log([posting.audit, adjusted, reversal.audit, status], _max_id(t.edit_logs))
+    checked = staged(edits.check_product_requests(t.products, t.product_requests), f"{out}/product_requests")
+    products = edits.product_edit_audit(t.products, checked, edits.with_previous_version(checked), _max_id(t.products))
+    settings = edits.setting_audit(edits.setting_changes(t.small("shop_settings"), t.settings_requests))
+    entries = audit_ops.build_audit_log([posting.audit, adjusted, reversal.audit, status, products, settings],
+                                        _max_id(t.edit_logs))
     return staged(entries, f"{out}/edit_logs")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillspark.operators import audit, checkout, customers, directory, inventory, ledger, orders, reports
+from tillspark.operators import audit, checkout, customers, demand, directory, inventory, ledger, loyalty, orders, reports
 from tillspark.session import use_utc
 from tillspark.sources.tables import Tables
 
@@ -101,8 +101,31 @@ def approx_sale_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_sale_value_quantiles(_tables(spark, root).tickets)
 
 
+def bought_together(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The products most closely tied to each product in customers' baskets."""
+    t = _tables(spark, root)
+    return demand.bought_together(t.tickets, t.ticket_lines, t.products, k)
+
+
+def forecast_product_demand(spark: SparkSession, root: str, month: str = "2025-12") -> DataFrame:
+    """Units that each product is expected to sell in a month (by default December 2025)."""
+    t = _tables(spark, root)
+    return demand.forecast_demand(t.tickets, t.ticket_lines, t.products, month)
+
+
 # Customers
 
+def customer_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's sales, newest first, with the items bought."""
+    t = _tables(spark, root)
+    return loyalty.purchase_lines(t.tickets, t.ticket_lines, t.products, t.shoppers)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who buy again in the months after their first purchase."""
+    return loyalty.customer_retention(_tables(spark, root).tickets)
+
+
 def customer_stats(spark: SparkSession, root: str) -> DataFrame:
     """Orders, spend and distinct branches per customer id on tickets."""
     return customers.customer_stats(_tables(spark, root).tickets)
@@ -263,6 +286,12 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
     return ledger.stock_history(_tables(spark, root).stock_adjustments)
 
 
+def stock_valuation_history(spark: SparkSession, root: str, first: str = "2024-01", last: str = "2025-12") -> DataFrame:
+    """Month-end stock and value of every product (by default for 2024 and 2025)."""
+    t = _tables(spark, root)
+    return ledger.stock_valuation_history(t.products, t.tickets, t.ticket_lines, t.stock_adjustments, first, last)
+
+
 def recent_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The hundred newest audit entries."""
     return audit.recent_audit_log(_tables(spark, root).edit_logs, limit=100)

@@ -46,9 +46,15 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("role", S)),
     "order_events": _schema(("seq", L), ("sale_id", L), ("status", S), ("preparation_status", S),
                             ("completed_by", S), ("branch_id", L), ("received_at", TS)),
+    "product_requests": _schema(("seq", L), ("action", S), ("item_id", L), ("name", S), ("price", D),
+                                ("cost_price", D), ("category_id", L), ("sku", S), ("stock", L), ("image_url", S),
+                                ("low_stock_threshold", L), ("username", S), ("received_at", TS)),
+    "settings_requests": _schema(("seq", L), ("company_name", S), ("tax_rate", S), ("address", S), ("contact", S),
+                                 ("logo_url", S), ("app_logo_url", S), ("vat_id", S), ("currency", S),
+                                 ("timezone", S), ("username", S), ("received_at", TS)),
 }
 
-# The stored tables a backup covers; checkouts and order_events are feeds.
+# The stored tables a backup covers; the others are feeds of requests.
 STORED_TABLES = ("branches", "staff", "categories", "shop_settings", "products", "shoppers",
                  "tickets", "ticket_lines", "stock_adjustments", "edit_logs")
 
