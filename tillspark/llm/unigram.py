@@ -59,21 +59,37 @@ def forward_over_trie(words: Iterable[bytes], first, step: Callable) -> Iterable
         yield word, states
 
 
+def _endings(vocabulary: dict[bytes, float]) -> dict[bytes, float | None]:
+    """Every ending of a piece, with its score if it is a piece itself.
+
+    Going back from a place in a word, no piece starts any earlier once what was passed is not among these.
+    """
+    out: dict[bytes, float | None] = {}
+    for piece, p in vocabulary.items():
+        for start in range(1, len(piece)):
+            out.setdefault(piece[start:])
+        out[piece] = p
+    return out
+
+
 def best_segmentation(vocabulary: dict[bytes, float]) -> Callable:
     """A step that keeps the best segmentation as (score, pieces, start of the last piece).
 
     Of equal scores, the one with fewer pieces wins, then the one with the longer last piece.
     """
-    longest, find = max(map(len, vocabulary)), vocabulary.get
+    known = _endings(vocabulary)
 
     def step(word: bytes, end: int, states: list) -> tuple[float, int, int]:
         best, count, last = -math.inf, 0, 0
-        for start in range(max(0, end - longest), end):
-            p = find(word[start:end])
+        for start in range(end - 1, -1, -1):
+            part = word[start:end]
+            if part not in known:
+                break
+            p = known[part]
             if p is not None:
                 score, n, _ = states[start]
                 score += p
-                if score > best or score == best and n + 1 < count:
+                if score > best or score == best and n < count:
                     best, count, last = score, n + 1, start
         return best, count, last
     return step
@@ -81,11 +97,19 @@ def best_segmentation(vocabulary: dict[bytes, float]) -> Callable:
 
 def all_segmentations(vocabulary: dict[bytes, float]) -> Callable:
     """A step that keeps the log of the summed probability of all segmentations."""
-    longest, find, exp, log = max(map(len, vocabulary)), vocabulary.get, math.exp, math.log
+    known, exp, log = _endings(vocabulary), math.exp, math.log
 
     def step(word: bytes, end: int, states: list) -> float:
-        terms = [states[start] + p for start in range(max(0, end - longest), end)
-                 if (p := find(word[start:end])) is not None]
+        terms = []
+        for start in range(end - 1, -1, -1):
+            part = word[start:end]
+            if part not in known:
+                break
+            p = known[part]
+            if p is not None:
+                terms.append(states[start] + p)
+        if len(terms) == 1:
+            return terms[0]
         top = max(terms)
         return top + log(sum([exp(t - top) for t in terms]))
     return step
