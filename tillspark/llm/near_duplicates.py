@@ -193,6 +193,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
 
 
 def remove_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay."""
-    dropped = near_duplicate_groups(docs, width, percent).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay.
+
+    Of rows that repeat both an id and its text, one stays. Rows without an id all stay.
+    """
+    groups = stage(near_duplicate_groups(docs, width, percent), "duplicate-groups")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    single = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*columns)
+    repeated = stage(groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+                     .where("_rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return single
+    once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.join(repeated, "doc_id", "left_anti").select(*columns).unionByName(once.select(*columns))
