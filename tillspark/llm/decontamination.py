@@ -1,15 +1,17 @@
 """Find and remove passages of benchmark items in training documents, in JVM-side plans only.
 
 Benchmark texts are cut into windows of consecutive words. Their hashes form a
-broadcast set that is looked up for every window of every document. A second,
-independent hash confirms each hit, so a match stands on 128 bits.
+broadcast set that is looked up for every window of every document. A hit on the hash
+of a window's beginning is confirmed by that of its end, so unrelated windows would have to
+agree in 128 bits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tillspark.llm.text import ascii_lower, split_words, stage
 
@@ -23,22 +25,34 @@ def plain_words(text: Column) -> Column:
     return split_words(ascii_lower(text), BREAKS)
 
 
-def _windows(words: Column, length: int) -> Column:
-    """Each run of ``length`` words: its first position from 0, its length and its two hashes."""
-    def window(first: Column) -> Column:
-        run = F.slice(words, first, length)
-        return F.struct((first - 1).alias("pos"), F.lit(length).alias("len"),
-                        F.xxhash64(run).alias("key"), F.xxhash64(F.lit(length), run).alias("proof"))
-    last = F.size(words) - (length - 1)
-    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), window)).otherwise(F.array())
+def _with_later(offset: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each value in the array ``_runs`` with the one ``offset`` places after it."""
+    count = F.greatest(F.size("_runs") - offset, F.lit(0))
+    return F.zip_with(F.slice("_runs", 1, count), F.slice("_runs", offset + 1, count), combine)
+
+
+def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
+    """Each run of ``length`` of a row's ``words``: the row's ``key``, first position from 0, length and two hashes.
+
+    Hashes of runs are made from those of runs half as long. A window's two hashes are those of its
+    beginning and its end, which together cover it. A row with fewer words gives one row of NULLs.
+    """
+    runs, size = rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("_runs")), 1
+    while 2 * size < length:
+        runs, size = runs.withColumn("_runs", _with_later(size, lambda a, b: F.xxhash64(a, b))), 2 * size
+    both = _with_later(length - size, lambda a, b: F.struct(a.alias("key"), b.alias("proof")))
+    # The outer form keeps the planner from computing the array once more to filter empty ones.
+    return (runs.withColumn("_runs", both).select(key, F.posexplode_outer("_runs").alias("pos", "w"))
+            .select(key, "pos", F.lit(length).alias("len"), "w.key", "w.proof"))
 
 
 def item_windows(benchmark: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Windows of all items (``item_id``, ``len``, ``key``, ``proof``). A shorter item is one window; one without words has none."""
-    words = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    short = [F.when(F.size("words") == n, _windows(F.col("words"), n)) for n in range(1, length)]
-    runs = F.coalesce(*short, _windows(F.col("words"), length))
-    return words.select("item_id", F.explode(runs).alias("w")).select("item_id", "w.len", "w.key", "w.proof").distinct()
+    words = stage(benchmark.select("item_id", plain_words(F.col("text")).alias("words")), "benchmark-words")
+    runs = _windows(words, "item_id", length)
+    for short in range(1, length):
+        runs = runs.union(_windows(words.where(F.size("words") == short), "item_id", short))
+    return runs.where("key IS NOT NULL").select("item_id", "len", "key", "proof").distinct()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
@@ -55,11 +69,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WO
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
     counts = words.select("doc_id", F.size("words").cast("long").alias("n_words"))
     # One pass per window length in the benchmark: the full one and those of items too short for it.
-    runs = [words.select("doc_id", F.explode(_windows(F.col("words"), n)).alias("w")) for n in lengths or [length]]
+    runs = [_windows(words, "doc_id", n) for n in lengths or [length]]
     every = runs[0]
     for more in runs[1:]:
         every = every.union(more)
-    hits = stage(every.select("doc_id", "w.*").join(known, ["len", "key", "proof"]), "benchmark-hits")
+    hits = stage(every.join(known, ["len", "key", "proof"]), "benchmark-hits")
 
     # Words inside overlapping windows count once: each window adds what lies beyond all earlier ones.
     earlier = Window.partitionBy("doc_id").orderBy("pos", "len").rowsBetween(Window.unboundedPreceding, -1)
