@@ -100,6 +100,13 @@ def test_language_model_scores(docs, spark):
     assert lattice_model.score_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_texts_of_every_language_have_a_word_model(spark):
+    """Twelve made-up languages without common words: knowing the language makes each word likelier than in the whole corpus."""
+    rows = [(i, " ".join(f"{'abcdefghijkl'[i % 12]}{'mnopq'[j % 5]}" for j in range(i, i + 40)), f"l{i % 12:02}") for i in range(240)]
+    got = lattice_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(got) == 240 and all(r["score"] > r["base_score"] for r in got)
+
+
 def test_most_held_out_texts_score_above_the_word_frequencies(spark):
     """The smoothed frequencies give every unseen word the same value, however many there are, so they win on small corpora."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")

@@ -8,14 +8,16 @@ sets the weight of the paths through pieces, so a word the corpus does not hold
 probability that fits its spelling.
 
 Word frequencies differ by language. A text's probability is therefore the sum, over the corpus's
-main languages, of the language's share times the text's probability in it. The text's own
-language is not asked for.
+languages, of the language's share times the text's probability in it. The text's own language
+is not asked for. The most frequent languages have a word model each; all others have one together.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -93,25 +95,29 @@ def score_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame
     docs = docs.select("doc_id", "text", lang.alias("lang"), held_out.alias("held_out"))
     ends = docs.where("NOT held_out").count()
     main = docs.where("NOT held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    groups = [(F.col("lang").eqNullSafe(F.lit(r["lang"])), r["count"]) for r in main]
+    others = ends - sum(r["count"] for r in main)
+    if others:
+        groups.append((~reduce(or_, [is_lang for is_lang, _ in groups]), others))
     tokens = docs.select("doc_id", "held_out", "lang", F.explode(split_words(ascii_lower(F.col("text")))).alias("word"))
-    in_lang = [f"seen_{i}" for i in range(len(main))]
+    in_lang = [f"seen_{i}" for i in range(len(groups))]
     learns = ~F.col("held_out")
     counts = stage(tokens.groupBy("word").agg(
         F.count_if(learns).alias("seen"), F.count(F.lit(1)).alias("used"),
-        *[F.count_if(learns & F.col("lang").eqNullSafe(F.lit(r["lang"]))).alias(c) for c, r in zip(in_lang, main)]), "word-counts")
+        *[F.count_if(learns & is_lang).alias(c) for c, (is_lang, _) in zip(in_lang, groups)]), "word-counts")
     sums = counts.agg(F.count_if(F.col("seen") > 0).alias("kinds"), F.count_if(F.col("seen") == 1).alias("once"),
                       *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["seen", *in_lang]]).first()
     total, kinds = sums["seen"] + ends, sums["kinds"] + (ends > 0)
     below = SMOOTHING + total + SMOOTHING * kinds  # N + 0.1 * (V + 1)
     spelling = min(0.5, max(sums["once"], 1) / max(total, 2))
-    sizes = [sums[c] + r["count"] for c, r in zip(in_lang, main)]
+    sizes = [sums[c] + texts for c, (_, texts) in zip(in_lang, groups)]
 
     def in_language(seen_there, size: int, seen):
         return (1 - spelling) * (LANGUAGE_WEIGHT * seen_there / max(size, 1) + (1 - LANGUAGE_WEIGHT) * seen / max(total, 1))
 
     # An unseen word stays in log space: a long one is less likely than the smallest double.
     unseen = (F.col("spelled") + math.log(spelling)) / math.log(10)
-    models = [f"model_{i}" for i in range(len(main))]
+    models = [f"model_{i}" for i in range(len(groups))]
     scored = stage(_spelling_scores(counts, model_file).select(
         "word", "used", (F.col("seen") > 0).cast("long").alias("known"),
         F.log10((F.col("seen") + SMOOTHING) / F.lit(float(below))).alias("base"),
@@ -129,8 +135,8 @@ def score_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame
         "doc_id", "n", *[(F.col(c) * F.col("n")).alias(c) for c in values])
     words = parts.where("word IS NULL").drop("word").unionByName(rest).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ["n", *values]])
-    ended = [math.log10(max(size, 1) / max(sum(sizes), 1)) + math.log10(max(in_language(r["count"], size, ends), 0.1 / below))
-             for r, size in zip(main, sizes)]
+    ended = [math.log10(max(size, 1) / max(sum(sizes), 1)) + math.log10(max(in_language(texts, size, ends), 0.1 / below))
+             for (_, texts), size in zip(groups, sizes)]
     whole = [F.coalesce(m, F.lit(0.0)) + e for m, e in zip(models, ended)] or [F.lit(math.log10(0.1))]
     top = F.greatest(*whole) if len(whole) > 1 else whole[0]
     every = sum((F.pow(F.lit(10.0), x - top) for x in whole), F.lit(0.0))
