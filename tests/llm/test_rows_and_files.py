@@ -177,3 +177,13 @@ def test_mixture_meets_its_targets(docs, spark):
         words[r["doc_id"]] += len(plain_words(r["text"]))
     assert words == Counter({r["doc_id"]: r["taken"] for r in rows if r["taken"]})
     assert mixture.taken_words(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_mixture_cuts_texts_as_they_stand(spark):
+    """Made-up indented lines: each row is one passage of its document, and starts with the indentation of a line it starts with."""
+    texts = {i: "\n".join(f"{'    ' * (j % 3)}first{i}x{j}  last" for j in range(40)) + "\n" for i in range(30)}
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()], "doc_id long, text string, source string")
+    rows = mixture.mixed_documents(docs, block_words=7).collect()
+    cut = [r for r in rows if r["text"] != texts[r["doc_id"]]]
+    assert len(cut) > 10 and len(cut) < len(rows) and all(r["text"] in texts[r["doc_id"]] for r in cut)
+    assert all(f"\n{r['text']}" in f"\n{texts[r['doc_id']]}" for r in cut if r["text"].lstrip().startswith("first"))

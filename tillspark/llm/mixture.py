@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillspark.llm.text import BLANKS, count_words, split_words, stage
+from tillspark.llm.text import count_words, stage
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 8192
@@ -152,23 +152,40 @@ def taken_words(docs: DataFrame, **settings) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def _with_blanks(text: Column) -> Column:
+    """The words of ``text``, each with the blanks before it. A line break is put before the first."""
+    ended = F.rtrim(text, F.lit(" \t\n\v\f\r"))
+    return F.regexp_extract_all(F.concat(F.lit("\n"), ended), F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"), F.lit(0))
+
+
+def _cut(words: Column, begin: Column, end: Column) -> Column:
+    """The text of some of ``_with_blanks``. If it starts with the first word of a line, it keeps the line's indentation."""
+    text = F.array_join(F.slice(words, (begin + 1).cast("int"), (end - begin).cast("int")), "")
+    return F.regexp_replace(text, r"\A(?:[\x20\x09-\x0D]*[\x0A-\x0D]|[\x20\x09]+)", "")
+
+
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mixture as documents with the columns of ``docs``, one row per document and turn.
+    """The mixture as documents with the columns of ``docs``.
 
-    A row holds the words taken of a document in one turn through its source. Fully taken
-    documents keep their text as it is; of others, the taken words are joined with spaces.
-    ``n_chars``, where there is one, follows the new text.
+    Fully taken documents keep their text as it is, in one row per turn through their source. Of others, each
+    run of words that the mixture takes in one turn is a row of its own, cut out with its line breaks and
+    indentation, so no row joins passages that are apart in the document. ``n_chars``, where there is one,
+    follows the new text.
     """
     _, taken = mix_sources(docs, **settings)
     parts = taken.groupBy("doc_id", "turn").agg(
-        F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_parts"), F.sum("n_words").alias("_taken"))
-    words = split_words(F.col("text"), BLANKS)
-    cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(
-        F.col("_words"), (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))), " ")
-    names = [F.col(f"d.`{c}`") for c in docs.columns]
-    joined = docs.alias("d").join(parts.alias("p"), F.col("d.doc_id") == F.col("p.doc_id")).select(
-        F.struct(*names).alias("_doc"), "_parts", "_taken", words.alias("_words"))
-    text = F.when(F.size("_words") == F.col("_taken"), F.col("_doc.text")).otherwise(cut)
-    mixed = joined.withColumn("_text", text)
+        F.collect_list("from_word").alias("_begins"), F.collect_list(F.col("from_word") + F.col("n_words")).alias("_ends"),
+        F.sum("n_words").alias("_taken"))
+    # The text runs on where one part ends and another begins.
+    runs = parts.select("doc_id", "_taken", F.sort_array(F.array_except("_begins", "_ends")).alias("_begins"),
+                        F.sort_array(F.array_except("_ends", "_begins")).alias("_ends"))
     new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return mixed.select(*[(new.get(c) if c in new else F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
+    others = F.struct(*[F.col(f"d.`{c}`") for c in docs.columns if c not in new])
+    joined = docs.alias("d").join(runs.alias("r"), F.col("d.doc_id") == F.col("r.doc_id")).select(
+        others.alias("_doc"), F.col("d.text").alias("_whole"), "_begins", "_ends", "_taken",
+        _with_blanks(F.col("d.text")).alias("_words"))
+    texts = F.when(F.size("_words") == F.col("_taken"), F.array("_whole")).otherwise(
+        F.zip_with("_begins", "_ends", lambda begin, end: _cut(F.col("_words"), begin, end)))
+    # The outer form keeps the planner from computing the texts once more to filter empty arrays.
+    mixed = joined.select("_doc", texts.alias("_texts")).select("_doc", F.explode_outer("_texts").alias("_text"))
+    return mixed.select(*[(new[c] if c in new else F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
