@@ -64,6 +64,16 @@ def test_near_duplicate_groups(spark, monkeypatch, block):
     assert {r["doc_id"]: tuple(r)[1:] for r in got.collect()} == brute_groups(rows, 4)
 
 
+def test_near_duplicates_at_half_similarity(spark):
+    """Long made-up texts, each with a second one that is a little more than its first half."""
+    rows = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(size))) for i in range(40) for k, size in enumerate([300, 155])]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=50)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {k: k - k % 2 for k, _ in rows}
+    assert near_duplicates.shared_values(80) == 35 and near_duplicates.shared_values(100) == 64
+    with pytest.raises(ValueError):
+        near_duplicates.shared_values(10)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
     rows = [(None, "a b c d e", "x"), (1, "a b c d e", "x"), (2, "a b c d e", None), (3, None, None), (4, "", None)]

@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,28 @@ from pyspark.sql import functions as F
 from tillspark.llm.text import shingle_hashes, stage
 
 SKETCH = 64
-# Two documents of similarity 0.8 share 51 of 64 union-sketch values on average. Fewer than 35 happens once in a million.
-SHARED = 35
-SLACK = 0.25
+MISSED = 2e-6
 BLOCK = 1024
 BROADCAST_IDS = 1_000_000
 
 
+def shared_values(percent: int) -> int:
+    """How many of ``SKETCH`` union-sketch values two documents share that have ``percent`` per cent in common.
+
+    Fewer happens with a chance of ``MISSED`` at most: at 80 per cent they share 51 on average, and 35 are asked for.
+    """
+    chance, part = 0.0, percent / 100
+    for shared in range(SKETCH):
+        chance += math.comb(SKETCH, shared) * part ** shared * (1 - part) ** (SKETCH - shared)
+        if chance > MISSED:
+            break
+    else:
+        shared = SKETCH
+    if not shared:
+        raise ValueError(f"documents with {percent} per cent in common may share no sketch value")
+    return shared
+
+
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, set size ``n``, ``digest`` of the whole set and ``sketch``. No words give an empty set."""
     def sketch(batches):
@@ -45,7 +61,7 @@ def _lists(reps: DataFrame, percent: int) -> DataFrame:
     """``list``, ``doc_id`` and the list's length: documents that share one of their rarest sketch values."""
     values = reps.select("doc_id", "n", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("_used")).where("_used > 1")
-    need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
+    need = F.least(F.lit(shared_values(percent)), F.ceil(F.col("n") * percent / 100))
     own = Window.partitionBy("doc_id")
     # Values of one document alone come first in the order of rarity, so only the surplus is indexed.
     index = stage(values.join(shared, "value").withColumn("_all", F.count(F.lit(1)).over(own)).withColumn(
@@ -88,7 +104,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def list_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join what is connected in one list: each document with the first one of its group."""
     guess, exact = _estimate(sets)
-    close = guess >= np.where(exact, percent / 100 - 1e-6, percent / 100 - SLACK)
+    close = guess >= np.where(exact, percent / 100 - 1e-6, shared_values(percent) / SKETCH - 1e-6)
     np.fill_diagonal(close, False)
     some = np.flatnonzero(close.any(1))
     if not len(some):
@@ -158,6 +174,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
     Documents are linked when their sets of ``width``-word shingles have at least ``percent`` per cent of their union
     in common. ``component_id`` is the smallest ``doc_id`` reachable over links, and ``kept`` marks it. A NULL, empty or
     blank text has no shingles and is linked with nothing. A row without an id is kept and linked with nothing.
+    A ``percent`` too low for the sketches, under 20, is refused.
     """
     spark = docs.sparkSession
     sketches = stage(sketch_documents(docs, width), "sketches")
