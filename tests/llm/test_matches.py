@@ -180,6 +180,8 @@ def test_vector_search(spark):
         assert all(s == pytest.approx(exact[ids == v][0]) for _, s, v in found) and sorted(found) == sorted(found, key=lambda f: f[1:])
         hits += len({v for *_, v in found} & set(best))
     assert hits >= 0.9 * 10 * len(got) and [v for *_, v in sorted(got[0])] == list(range(1000, 1010))
+    short = spark.createDataFrame([(5000, [1.0, 2.0]), *vectors[:3]], "vec_id long, embedding array<double>").coalesce(1)
+    assert vector_search.nearest_neighbours(short, F.col("vec_id") == 0).count() == 2
     few = spark.createDataFrame(vectors[:3] + odd[:2], "vec_id long, embedding array<double>")
     assert vector_search.nearest_neighbours(few, F.col("vec_id") == 0).count() == 2
     assert vector_search.nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0

@@ -65,7 +65,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, coverage: floa
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on them. The score is the Euclidean
     distance in double precision; ties go to the smaller ``vec_id``. A query is no neighbour of its own. Vectors that
-    are NULL, all zero, of another length than the first, or hold NULL or non-finite values take no part, nor do rows without
+    are NULL, all zero, of another length than most, or hold NULL or non-finite values take no part, nor do rows without
     an id. Of equal vectors, only the ``k`` + 1 with the smallest ids can be results, so the others are set aside.
     """
     spark = vectors.sparkSession
@@ -74,15 +74,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, coverage: floa
     usable = vectors.withColumn("_query", F.coalesce(is_query, F.lit(False))).where(good).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "_query").withColumn(
         "_same", F.xxhash64("embedding"))
-    # The hashes alone decide first, so that tasks send no vectors that are not used.
-    last = usable.select(F.xxhash64("vec_id").alias("_h")).orderBy("_h").limit(FIT_ROWS).agg(F.max("_h")).first()[0]
-    fit = usable.where(F.xxhash64("vec_id") <= F.lit(last)).select("embedding").limit(FIT_ROWS).toPandas()["embedding"]
     schema = "query_id long, rank int, vec_id long, score double"
-    if not len(fit):
+    lengths = usable.groupBy(F.size("embedding").alias("width")).count()
+    common = lengths.orderBy(F.desc("count"), F.desc("width")).first()
+    if common is None:
         return spark.createDataFrame([], schema)
-    width = len(fit[0])
-    points = np.stack([v for v in fit if len(v) == width])
+    width = common["width"]
     usable = usable.where(F.size("embedding") == width)
+    # The hashes alone decide first, so that tasks send no vectors that are not used.
+    last = usable.select(F.xxhash64("vec_id").alias("_h")).orderBy("_h").limit(FIT_ROWS).agg(F.max("_h")).first()[0]
+    fit = usable.where(F.xxhash64("vec_id") <= F.lit(last)).select("embedding").limit(FIT_ROWS).toPandas()["embedding"]
+    points = np.stack(fit)
     half = width // 2
     centers = [_centroids(points[:, :half], CENTROIDS), _centroids(points[:, half:], CENTROIDS)]
 
