@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillspark.llm import (boilerplate_lines, decontamination, hilbert_shards, lattice_model, mixture, near_duplicates,
+from tillspark.llm import (boilerplate_lines, byte_pairs, decontamination, hilbert_shards, lattice_model, mixture, near_duplicates,
                            token_counts, token_files, toxic_passages, vector_search)
 
 TOXIC_FROM = 0.7
@@ -66,3 +66,11 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Ten nearest neighbours of every hundredth vector."""
     return vector_search.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def encode_and_decode_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text that they decode to."""
+    encoded = _table(spark, root, "documents").select("doc_id", byte_pairs.encode(spark, "text").alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode(spark, "ids"), 256).alias("decoded_sha256"))
