@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillspark.llm import (boilerplate_lines, byte_pairs, decontamination, hilbert_shards, lattice_model, mixture, near_duplicates,
-                           token_counts, token_files, toxic_passages, vector_search)
+                           token_alignment, token_counts, token_files, toxic_passages, vector_search)
 
 TOXIC_FROM = 0.7
 
@@ -74,3 +74,12 @@ def encode_and_decode_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(byte_pairs.decode(spark, "ids"), 256).alias("decoded_sha256"))
+
+
+def align_two_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups"), 256))
+    return token_alignment.score_links(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"),
+        "n_group_links")
