@@ -218,6 +218,30 @@ def test_ledger_with_opening_and_overwrite(spark):
         (1, "adjustment", 20, 18), (1, "opening", 0, 10), (1, "sale", 10, 7), (1, "set", 7, 20), (2, "sale", 0, -1)]
 
 
+def test_overwrites_and_additions_fold_to_the_balance_of_a_loop(spark):
+    import datetime as dt
+    import random
+    rng, moves, sets, want = random.Random(4), [], [], []
+    for item in (1, 2, None):
+        balance = 0
+        for n in range(60):
+            at = dt.datetime(2024, 1, 1 + n // 9, n % 9)
+            before = balance
+            if rng.random() < 0.15:
+                balance = rng.randint(-5, 50)
+                sets.append((item, n, at, balance))
+            else:
+                delta = rng.choice([None, -3, -1, 4])
+                balance += delta or 0
+                moves.append((item, "sale", n, at, delta))
+            want.append((item, n, before, balance))
+    got = ledger.stock_ledger(
+        spark.createDataFrame(moves, "item_id long, source string, source_id long, at timestamp, delta long"),
+        spark.createDataFrame(sets, "item_id long, source_id long, at timestamp, stock long"))
+    found = [tuple(r) for r in got.select("item_id", "source_id", "balance_before", "balance_after").collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_viewer_pinning_per_screen(spark, shop):
     from tillspark.operators import directory
     staff = frame(spark, "staff", [(1, "cash1", "cashier", 1, None), (2, "chef", "kds", 2, None),

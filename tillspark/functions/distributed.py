@@ -54,6 +54,41 @@ def chunked_running(df: DataFrame, keys: Sequence[str], chunk: Column, order: Se
     return joined.withColumn(out, running).drop(*drop)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that what reads it twice computes it once."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def chunked_balance(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column], add: str,
+                    replace: str) -> DataFrame:
+    """Add ``balance_before`` and ``balance_after`` of each row: ``replace`` sets the balance if not NULL, else ``add`` is added.
+
+    Both are one operation, "base plus sum", in which a later base hides the earlier ones. Rows are folded inside each
+    chunk and the chunks' results once more over the chunks of a key. ``df`` is read twice; ``chunk`` and ``order`` are
+    as for :func:`chunked_running`.
+    """
+    keys = list(keys)
+    within = Window.partitionBy(*keys, "_chunk").orderBy("_order")
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    value = F.when(F.col(replace).isNull(), F.coalesce(F.col(add), F.lit(0))).otherwise(0)
+    rows = df.withColumns({"_chunk": chunk, "_order": F.struct(*order), "_value": value}).withColumn("_sum", F.sum("_value").over(so_far))
+    # A replaced balance counts as a base to which the whole running sum of its chunk is added.
+    rows = rows.withColumn("_set", F.col(replace) - F.col("_sum"))
+    rows = rows.withColumns({"_base": F.last("_set", ignorenulls=True).over(so_far),
+                             "_base_before": F.last("_set", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))})
+    ends = rows.groupBy(*keys, "_chunk").agg(F.max_by(F.struct("_sum", "_base"), "_order").alias("_end")).select(*keys, "_chunk", "_end.*")
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.withColumn("_through", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    starts = starts.withColumn("_base", F.col("_base") - F.col("_through")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*keys, "_chunk")], (F.coalesce(F.last("_base", ignorenulls=True).over(earlier), F.lit(0)) + F.col("_through")).alias("_start"))
+    after = F.coalesce("_base", "_start") + F.col("_sum")
+    before = F.coalesce("_base_before", "_start") + F.col("_sum") - F.col("_value")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*keys, "_chunk")]
+    return rows.join(starts, same).select(*df.columns, before.alias("balance_before"), after.alias("balance_after"))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1 for the first row in ``order``, 2 for the next, and so on.
@@ -69,9 +104,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pos", F.monotonically_increasing_id()))
-    path = new_output_dir(spark, "ranked")
-    ordered.write.parquet(path)
-    ordered = spark.read.schema(ordered.schema).parquet(path).withColumn("_part", F.shiftrightunsigned("_pos", 33))
+    ordered = write_once(ordered, "ranked").withColumn("_part", F.shiftrightunsigned("_pos", 33))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

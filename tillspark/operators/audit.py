@@ -69,19 +69,39 @@ def recent_audit_log(logs: DataFrame, limit: int | None = 100) -> DataFrame:
     return newest.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
 
 
+# Signs put before numbers and strings while JSON is parsed. Both are noncharacters, which texts do not contain.
+_NUMBER, _STRING = "\ufdd0", "\ufdd1"
+
+
+def _with_types(json: Column) -> Column:
+    """Quote all numbers and put a sign before each number and string, so that parsing keeps what they were."""
+    parts = F.regexp_extract_all(json, F.lit(r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++|"'), F.lit(0))
+    return F.array_join(F.transform(parts, lambda part: F.when(
+        part.startswith('"') & (F.length(part) > 1), F.concat(F.lit(f'"{_STRING}'), F.substring(part, F.lit(2), F.length(part)))
+    ).otherwise(F.regexp_replace(part, r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?", f'"{_NUMBER}$0"'))), "")
+
+
+def _as_text(value: Column) -> Column:
+    """A parsed value without signs: strings without quotes, numbers as written, objects and arrays as JSON."""
+    nested = F.replace(F.regexp_replace(value, f'"{_NUMBER}([^"]*)"', "$1"), F.lit(f'"{_STRING}'), F.lit('"'))
+    return F.when(F.substring(value, 1, 1).isin(_NUMBER, _STRING), F.substring(value, F.lit(2), F.length(value))).otherwise(nested)
+
+
 def explode_audit_details(logs: DataFrame) -> DataFrame:
     """One row per top-level field of JSON-object details, with before/after or a value.
 
     A field whose value is an object with a ``before`` or ``after`` member
     gives those two as text; any other value gives ``value``. JSON strings
-    lose their quotes and nested objects stay compact JSON text. Details that
+    lose their quotes, numbers keep their written form, and nested objects stay
+    compact JSON text. Text that itself holds JSON is a plain value. Details that
     are not a JSON object (broken JSON included) give one row with field NULL
     and the details unchanged as value; NULL details give one row of NULLs.
     A repeated key keeps its last value.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     # Inside an array, text after the object makes the JSON broken or a second element.
-    listed = F.from_json(F.concat(F.lit("["), "details", F.lit("]")), "array<map<string,string>>", strict)
+    typed = F.when(F.col("details").rlike(r"^\s*\{"), F.concat(F.lit("["), _with_types(F.col("details")), F.lit("]")))
+    listed = F.from_json(typed, "array<map<string,string>>", strict)
     as_map = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     parsed = logs.select(F.col("id").alias("log_id"), "details", as_map.alias("_fields"))
     # A key written twice keeps its last value: drop an entry when a later one has its key.
@@ -90,15 +110,15 @@ def explode_audit_details(logs: DataFrame) -> DataFrame:
                                                           lambda later: later["key"] == e["key"]))
     objects = parsed.where(F.col("_fields").isNotNull()).select(
         "log_id", F.inline(last_only).alias("field", "_raw"))
-    inner = F.from_json("_raw", "map<string,string>", {"mode": "PERMISSIVE"})
-    objects = objects.withColumn("_inner", F.when(F.trim("_raw").startswith("{"), inner))
-    has_change = F.coalesce(F.map_contains_key("_inner", "before") | F.map_contains_key("_inner", "after"),
-                            F.lit(False))
+    inner = F.when(F.col("_raw").startswith("{"), F.from_json("_raw", "map<string,string>", strict))
+    objects = objects.withColumn("_inner", inner)
+    before, after = F.lit(f"{_STRING}before"), F.lit(f"{_STRING}after")
+    has_change = F.coalesce(F.map_contains_key("_inner", before) | F.map_contains_key("_inner", after), F.lit(False))
     exploded = objects.select(
-        "log_id", "field",
-        F.when(has_change, F.col("_inner")["before"]).alias("before"),
-        F.when(has_change, F.col("_inner")["after"]).alias("after"),
-        F.when(~has_change, F.col("_raw")).alias("value"))
+        "log_id", _as_text(F.col("field")).alias("field"),
+        F.when(has_change, _as_text(F.col("_inner")[before])).alias("before"),
+        F.when(has_change, _as_text(F.col("_inner")[after])).alias("after"),
+        F.when(~has_change, _as_text(F.col("_raw"))).alias("value"))
     plain = parsed.where(F.col("_fields").isNull()).select(
         "log_id", F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("before"),
         F.lit(None).cast("string").alias("after"), F.col("details").alias("value"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillspark.functions.columns import month_start, period_bounds, user_or_system, utc_date, zero_if_missing
-from tillspark.functions.distributed import chunked_asof, chunked_running
+from tillspark.functions.distributed import chunked_balance, chunked_running, write_once
 
 
 
@@ -59,21 +59,19 @@ def stock_ledger(movements: DataFrame, stock_sets: DataFrame | None = None,
     ``stock_sets`` (``item_id, source_id, at, stock``) are item edits that
     overwrite the balance; ``opening`` (``item_id, stock``) sets each item's
     balance before its first movement. With either, the balance after a row
-    is the last overwrite at or before it plus the deltas since, found with
-    two chunked passes (running deltas, then the last overwrite as of each row).
+    is the last overwrite at or before it plus the deltas since.
     """
     if stock_sets is not None or opening is not None:
         return _ledger_with_overwrites(movements, stock_sets, opening)
     order = [F.col("at"), F.when(F.col("source") == "sale", 0).otherwise(1), F.col("source_id")]
-    ran = chunked_running(movements, ["item_id"], utc_date("at"), order, value="delta", out="balance_after")
+    ran = chunked_running(write_once(movements, "movements"), ["item_id"], utc_date("at"), order, value="delta", out="balance_after")
     return ran.select("item_id", "source", "source_id", "at", "delta",
                       (F.col("balance_after") - F.col("delta")).alias("balance_before"), "balance_after")
 
 
 def _ledger_with_overwrites(movements: DataFrame, stock_sets: DataFrame | None,
                             opening: DataFrame | None) -> DataFrame:
-    rows = movements.select("item_id", "source", "source_id", "at", "delta",
-                            F.lit(None).cast("long").alias("_set"))
+    rows = movements.select("item_id", "source", "source_id", "at", "delta", F.lit(None).cast("long").alias("_set"))
     if stock_sets is not None:
         rows = rows.unionByName(stock_sets.select(
             "item_id", F.lit("set").alias("source"), "source_id", "at", F.lit(None).cast("long").alias("delta"),
@@ -83,25 +81,12 @@ def _ledger_with_overwrites(movements: DataFrame, stock_sets: DataFrame | None,
             "item_id", F.lit("opening").alias("source"), F.lit(0).cast("long").alias("source_id"),
             F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("delta"),
             F.coalesce(F.col("stock"), F.lit(0)).cast("long").alias("_set")))
-    chunk = F.coalesce(utc_date("at"), _no_day())
-    order = [F.col("at").asc_nulls_first(), _rank(F.col("source")), F.col("source_id")]
-    rows = rows.withColumns({"_t": F.col("at"), "_r": _rank(F.col("source")), "_d": F.coalesce("delta", F.lit(0))})
-    ran = chunked_running(rows, ["item_id"], chunk, order, value="_d", out="_sum")
-    ran = ran.withColumn("_mark", F.when(F.col("_set").isNotNull(), F.struct(F.col("_set").alias("v"),
-                                                                             F.col("_sum").alias("d"))))
-    asof_order = [F.col("_t"), F.col("_r"), F.col("source_id")]
-    ran = chunked_asof(ran, ["item_id"], chunk, asof_order, "_mark", out="_cur")
-    ran = chunked_asof(ran, ["item_id"], chunk, asof_order, "_mark", out="_prev", inclusive=False)
-
-    def balance(mark):
-        return F.when(F.col(mark).isNull(), F.col("_sum")).otherwise(
-            F.col(f"{mark}.v") + F.col("_sum") - F.col(f"{mark}.d"))
-
-    after = balance("_cur")
-    before = F.when(F.col("_set").isNotNull(), balance("_prev")).otherwise(after - F.col("_d"))
-    delta = F.when(F.col("_set").isNotNull(), after - before).otherwise(F.col("delta"))
-    return ran.select("item_id", "source", "source_id", "at", delta.alias("delta"),
-                      before.alias("balance_before"), after.alias("balance_after"))
+    rows = write_once(rows, "movements")
+    order = [F.col("at"), _rank(F.col("source")), F.col("source_id")]  # no time sorts first, as openings must
+    ran = chunked_balance(rows, ["item_id"], F.coalesce(utc_date("at"), _no_day()), order, "delta", "_set")
+    change = F.col("balance_after") - F.col("balance_before")
+    return ran.select("item_id", "source", "source_id", "at", F.when(F.col("_set").isNull(), F.col("delta")).otherwise(change).alias("delta"),
+                      "balance_before", "balance_after")
 
 
 def stock_valuation_history(products: DataFrame, tickets: DataFrame, lines: DataFrame, adjustments: DataFrame,
