@@ -1,4 +1,4 @@
-"""Applying the requests of the product form and the settings form, one after another.
+"""Applying the requests of the product, customer and settings forms, one after another.
 
 What a request changes depends on the requests before it. Each looks up the version just before it
 in chunks of the request order, so that the many edits of one product or setting are spread over tasks.
@@ -6,15 +6,20 @@ in chunks of the request order, so that the many edits of one product or setting
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillspark.functions.columns import effective_threshold, zero_if_missing
 from tillspark.functions.distributed import chunked_asof
-from tillspark.operators.records import SETTINGS_FIELDS, change_text, value_text
+from tillspark.operators.records import PRODUCT_FIELDS, SETTINGS_FIELDS, change_text, value_text
 
 # Columns of a product that the form sends, in the order changes are listed.
 PRODUCT_COLUMNS = ("name", "price", "cost_price", "category_id", "sku", "stock", "image_url", "low_stock_threshold")
+# Columns of a customer that the form sends, with their labels in the audit trail.
+CUSTOMER_FIELDS = (("name", "Name"), ("phone", "Phone"), ("email", "Email"), ("address", "Address"))
+CUSTOMER_COLUMNS = tuple(c for c, _ in CUSTOMER_FIELDS)
 # Settings that the form sends, in the order changes are listed, and their labels in the audit trail.
 SETTING_KEYS = ("company_name", "tax_rate", "address", "contact", "logo_url", "app_logo_url", "vat_id", "currency",
                 "timezone")
@@ -36,6 +41,16 @@ def _as_stored() -> Column:
     return F.struct(*[values.get(c, F.col(c)).alias(c) for c in PRODUCT_COLUMNS])
 
 
+def _with_stored(table: DataFrame, requests: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Requests with the row that they name as ``stored`` and the ``seq`` of that row's first deletion as ``_deleted``."""
+    stored = table.select(F.col("id").alias(key), F.struct(*columns).alias("stored"))
+    first_delete = requests.where(F.col("action") == "delete").groupBy(key).agg(F.min("seq").alias("_deleted"))
+    is_create = F.col("action").eqNullSafe("create")
+    # Creations name no row. Kept out of the joins, they don't gather under the NULL key.
+    known = requests.where(~is_create).join(stored, key, "left").join(first_delete, key, "left")
+    return known.unionByName(requests.where(is_create), allowMissingColumns=True)
+
+
 def check_product_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests with a ``reason`` if rejected, the product as ``stored`` and the ``form`` as it would be stored.
 
@@ -43,63 +58,77 @@ def check_product_requests(products: DataFrame, requests: DataFrame) -> DataFram
     updating need a name and a price.
     """
     action = F.col("action")
-    stored = products.select(F.col("id").alias("item_id"), F.struct(*PRODUCT_COLUMNS).alias("stored"))
-    first_delete = requests.where(action == "delete").groupBy("item_id").agg(F.min("seq").alias("_deleted"))
-    is_create = action.eqNullSafe("create")
-    # Creations name no product. Kept out of the joins, they don't gather under the NULL key.
-    known = requests.where(~is_create).join(stored, "item_id", "left").join(first_delete, "item_id", "left")
-    rows = known.unionByName(requests.where(is_create), allowMissingColumns=True)
-    writes = action.isin("create", "update")
+    writes, is_create = action.isin("create", "update"), action.eqNullSafe("create")
     reason = (F.when(action.isNull() | ~action.isin("create", "update", "delete"), F.lit("unknown_action"))
               .when(writes & (F.col("name").isNull() | (F.col("name") == "")), F.lit("missing_name"))
               .when(writes & (F.col("price").isNull() | F.isnan("price")), F.lit("missing_price"))
               .when(~is_create & F.col("stored").isNull(), F.lit("unknown_item"))
               .when(~is_create & (F.col("seq") > F.col("_deleted")), F.lit("deleted_item")))
+    rows = _with_stored(products, requests, "item_id", PRODUCT_COLUMNS)
     return rows.withColumn("reason", reason).withColumn("form", _as_stored()).drop("_deleted")
 
 
-def with_previous_version(checked: DataFrame) -> DataFrame:
-    """Accepted updates and deletes with ``before``: the product as the requests before this one left it."""
+def check_customer_requests(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
+    """The customer form's ``requests`` as :func:`check_product_requests` returns them. Only a name is needed."""
+    action = F.col("action")
+    writes, is_create = action.isin("create", "update"), action.eqNullSafe("create")
+    reason = (F.when(action.isNull() | ~action.isin("create", "update", "delete"), F.lit("unknown_action"))
+              .when(writes & (F.col("name").isNull() | (F.col("name") == "")), F.lit("missing_name"))
+              .when(~is_create & F.col("stored").isNull(), F.lit("unknown_customer"))
+              .when(~is_create & (F.col("seq") > F.col("_deleted")), F.lit("deleted_customer")))
+    rows = _with_stored(shoppers, requests.where(F.col("table_name") == "shoppers"), "customer_id", CUSTOMER_COLUMNS)
+    return rows.withColumn("reason", reason).withColumn("form", F.struct(*CUSTOMER_COLUMNS)).drop("_deleted")
+
+
+def with_previous_version(checked: DataFrame, key: str = "item_id") -> DataFrame:
+    """Accepted updates and deletes with ``before``: the row of ``key`` as the requests before this one left it."""
     accepted = checked.where(F.col("reason").isNull() & F.col("action").isin("update", "delete"))
     accepted = accepted.withColumn("_update", F.when(F.col("action") == "update", F.col("form")))
-    found = chunked_asof(accepted, ["item_id"], _chunk(), [F.col("seq")], "_update", out="_previous", inclusive=False)
+    found = chunked_asof(accepted, [key], _chunk(), [F.col("seq")], "_update", out="_previous", inclusive=False)
     return found.withColumn("before", F.coalesce("_previous", "stored")).drop("_update", "_previous")
 
 
-def product_edit_outcomes(checked: DataFrame, versions: DataFrame) -> DataFrame:
+def edit_outcomes(checked: DataFrame, versions: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS,
+                  key: str = "item_id") -> DataFrame:
     """One row per request: whether it was accepted, and the columns that an accepted update changed."""
-    differs = [F.when(~F.col("before")[c].eqNullSafe(F.col("form")[c]), F.lit(c)) for c in PRODUCT_COLUMNS]
+    differs = [F.when(~F.col("before")[c].eqNullSafe(F.col("form")[c]), F.lit(c)) for c in columns]
     changed = versions.where(F.col("action") == "update").select("seq", F.array_compact(F.array(*differs)).alias("changed"))
-    return (checked.select("seq", "action", "item_id", F.col("reason").isNull().alias("accepted"))
+    return (checked.select("seq", "action", key, F.col("reason").isNull().alias("accepted"))
             .join(changed, "seq", "left"))
 
 
-def edited_products(products: DataFrame, checked: DataFrame, id_base: Column) -> DataFrame:
-    """The product table after all accepted requests. A created product gets the id ``id_base + seq``."""
+def edited_rows(table: DataFrame, checked: DataFrame, id_base: Column, columns: Sequence[str] = PRODUCT_COLUMNS,
+                key: str = "item_id") -> DataFrame:
+    """``table`` after all accepted requests. A created row gets the id ``id_base + seq``, and its request's time as
+    ``created_at`` if the table has that column."""
     accepted = checked.where(F.col("reason").isNull())
-    created = accepted.where(F.col("action") == "create").select((id_base + F.col("seq")).alias("id"), "form.*")
-    deleted = accepted.where(F.col("action") == "delete").select(F.col("item_id").alias("id"))
-    last = (accepted.where(F.col("action") == "update").groupBy(F.col("item_id").alias("id"))
+    created = accepted.where(F.col("action") == "create").select(
+        (id_base + F.col("seq")).alias("id"), "form.*", F.col("received_at").alias("created_at"))
+    deleted = accepted.where(F.col("action") == "delete").select(F.col(key).alias("id"))
+    last = (accepted.where(F.col("action") == "update").groupBy(F.col(key).alias("id"))
             .agg(F.max_by("form", "seq").alias("_form")))
-    kept = products.join(deleted, "id", "left_anti").join(last, "id", "left")
-    values = [F.when(F.col("_form").isNull(), F.col(c)).otherwise(F.col("_form")[c]).alias(c) for c in PRODUCT_COLUMNS]
-    return kept.select("id", *values).unionByName(created).select(*products.columns)
+    kept = table.join(deleted, "id", "left_anti").join(last, "id", "left")
+    values = {c: F.when(F.col("_form").isNull(), F.col(c)).otherwise(F.col("_form")[c]) for c in columns}
+    return kept.withColumns(values).select(*table.columns).unionByName(created.select(*table.columns))
+
 
+def edit_audit(table: DataFrame, checked: DataFrame, versions: DataFrame, id_base: Column, name: str = "items",
+               key: str = "item_id", fields=PRODUCT_FIELDS, image_field: str | None = "image_url") -> DataFrame:
+    """One CREATE, UPDATE or DELETE change per accepted request, for the audit trail's table ``name``.
 
-def product_edit_audit(products: DataFrame, checked: DataFrame, versions: DataFrame, id_base: Column) -> DataFrame:
-    """One CREATE, UPDATE or DELETE change per accepted request. Updates name old and new values."""
-    text = change_text(lambda c: F.col("before")[c], lambda c: F.col("form")[c], products.schema)
+    Updates name old and new values."""
+    text = change_text(lambda c: F.col("before")[c], lambda c: F.col("form")[c], table.schema, fields, image_field)
 
-    def named(product):
-        return F.concat(F.lit("Name: "), value_text(product["name"], "string"))
+    def named(row):
+        return F.concat(F.lit("Name: "), value_text(row["name"], "string"))
 
     def entries(rows, row_id, details):
-        return rows.select("seq", F.lit("items").alias("table_name"), row_id.alias("row_id"), F.upper("action").alias("action"),
+        return rows.select("seq", F.lit(name).alias("table_name"), row_id.alias("row_id"), F.upper("action").alias("action"),
                            details.alias("details"), "username", F.col("received_at").alias("timestamp"))
 
     created = checked.where(F.col("reason").isNull() & (F.col("action") == "create"))
     return entries(created, id_base + F.col("seq"), named(F.col("form"))).unionByName(
-        entries(versions, F.col("item_id"), F.when(F.col("action") == "update", text).otherwise(named(F.col("before")))))
+        entries(versions, F.col(key), F.when(F.col("action") == "update", text).otherwise(named(F.col("before")))))
 
 
 def setting_changes(settings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -175,3 +204,27 @@ SELECT c.seq, c.action, c.item_id, c.accepted,
        ], lambda x: x IS NOT NULL) END AS changed
 FROM checked c LEFT JOIN updates u ON u.seq = c.seq
 """
+
+SAVE_CUSTOMER_EDITS_SQL = """
+WITH requests AS (
+  SELECT * FROM master_requests WHERE table_name = 'shoppers'
+), deletions AS (
+  SELECT customer_id, min(seq) AS deleted_at FROM requests WHERE action = 'delete' GROUP BY customer_id
+), checked AS (
+  SELECT r.seq, r.action, r.customer_id,
+         r.action IN ('create', 'update', 'delete') AND (r.action = 'delete' OR coalesce(r.name, '') <> '')
+         AND (r.action = 'create' OR (c.id IS NOT NULL AND (d.deleted_at IS NULL OR r.seq <= d.deleted_at))) AS accepted,
+         {'name': r.name, 'phone': r.phone, 'email': r.email, 'address': r.address} AS form,
+         {'name': c.name, 'phone': c.phone, 'email': c.email, 'address': c.address} AS stored
+  FROM requests r LEFT JOIN shoppers c ON c.id = r.customer_id LEFT JOIN deletions d ON d.customer_id = r.customer_id
+), updates AS (
+  SELECT seq, form AS a, coalesce(lag(form) OVER (PARTITION BY customer_id ORDER BY seq), stored) AS b
+  FROM checked WHERE accepted AND action = 'update'
+)
+SELECT c.seq, c.action, c.customer_id, c.accepted,
+       CASE WHEN u.seq IS NOT NULL THEN list_filter([
+         CASE WHEN a.name IS DISTINCT FROM b.name THEN 'name' END, CASE WHEN a.phone IS DISTINCT FROM b.phone THEN 'phone' END,
+         CASE WHEN a.email IS DISTINCT FROM b.email THEN 'email' END,
+         CASE WHEN a.address IS DISTINCT FROM b.address THEN 'address' END], lambda x: x IS NOT NULL) END AS changed
+FROM checked c LEFT JOIN updates u ON u.seq = c.seq
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillspark.functions.columns import (counts_as_revenue, is_booked, period_bounds, period_start,
                                          utc_date, zero_if_null)
+from tillspark.functions.distributed import global_rank
 
 
 def sales_in_period(tickets: DataFrame, grain: str = "month", anchor: str | None = None,
@@ -244,6 +245,20 @@ def sales_report_rows(tickets: DataFrame, shoppers: DataFrame, branches: DataFra
                       "completed_branch_name", via.alias("via"))
 
 
+def sales_list(tickets: DataFrame, shoppers: DataFrame, branches: DataFrame, grain: str, anchor: str,
+               branch_id: int | None = None) -> DataFrame:
+    """Tickets of any status in one period, and of one branch if given, numbered from the newest, with names looked up."""
+    kept = global_rank(sales_in_period(tickets, grain, anchor, branch_id).select(
+        "id", "timestamp", "status", "payment_method", "subtotal", "tax", "total", "branch_id", "customer_id"),
+        [F.col("timestamp").desc(), F.col("id").desc()], out="position")
+    cust = shoppers.select(F.col("id").alias("customer_id"), *[F.col(c).alias(f"customer_{c}") for c in ("name", "phone", "address")])
+    named = kept.join(cust, "customer_id", "left").join(
+        branches.select(F.col("id").alias("branch_id"), F.col("name").alias("_origin")), "branch_id", "left")
+    return named.select("position", "id", "timestamp", "status", "payment_method", "subtotal", "tax", "total", "branch_id",
+                        _branch_label(F.col("branch_id"), F.col("_origin")).alias("branch_name"),
+                        "customer_name", "customer_phone", "customer_address")
+
+
 def approx_distinct_customers(tickets: DataFrame, lg_config_k: int = 14, grain: str = "month") -> DataFrame:
     """Estimated distinct customers per period and origin branch over booked sales.
 
@@ -402,3 +417,11 @@ SELECT id, "timestamp", status, payment_method, total, branch_id, DATE '2025-03-
 FROM tickets
 WHERE "timestamp" >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-04-01 00:00:00+00'
 """
+
+SALES_LIST_MARCH_2025_BRANCH_1_SQL = """
+SELECT row_number() OVER (ORDER BY t."timestamp" DESC, t.id DESC) AS position, t.id, t."timestamp", t.status, t.payment_method,
+       t.subtotal, t.tax, t.total, t.branch_id, b.name AS branch_name, s.name AS customer_name, s.phone AS customer_phone,
+       s.address AS customer_address
+FROM tickets t LEFT JOIN shoppers s ON s.id = t.customer_id LEFT JOIN branches b ON b.id = t.branch_id
+WHERE t."timestamp" >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND t."timestamp" < TIMESTAMPTZ '2025-04-01 00:00:00+00' AND t.branch_id = 1
+"""

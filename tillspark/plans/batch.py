@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillspark.operators import audit as audit_ops
-from tillspark.operators import (checkout, customers, directory, edits, inventory, ledger, links, loyalty, orders, records,
-                                 reports, reversals, scopes)
+from tillspark.operators import (checkout, customers, directory, edits, inventory, ledger, links, loyalty, masters, orders,
+                                 records, reports, reversals, scopes, tenders)
 from tillspark.session import new_output_dir, use_utc
 from tillspark.sources import backup, csv_export, legacy
 from tillspark.sources.tables import STORED_TABLES, Tables
@@ -282,12 +282,47 @@ def save_product_edits(spark: SparkSession, root: str, out: str | None = None) -
     versions = staged(edits.with_previous_version(checked), f"{out}/versions")
     base = _max_id(t.products)
     write_all([
-        (edits.edited_products(t.products, checked, base), f"{out}/products"),
+        (edits.edited_rows(t.products, checked, base), f"{out}/products"),
         (checked.where(F.col("reason").isNotNull()).select(*t.product_requests.columns, "reason"), f"{out}/rejects"),
-        (audit_ops.audit_entries(edits.product_edit_audit(t.products, checked, versions, base), _max_id(t.edit_logs),
+        (audit_ops.audit_entries(edits.edit_audit(t.products, checked, versions, base), _max_id(t.edit_logs),
                                  key="seq"), f"{out}/edit_logs"),
     ])
-    return edits.product_edit_outcomes(checked, versions)
+    return edits.edit_outcomes(checked, versions)
+
+
+def save_customer_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the customer form's requests; write customers, rejects and an audit entry per change."""
+    t, out = _setup(spark, root, out, "customer-edits")
+    checked = staged(edits.check_customer_requests(t.shoppers, t.master_requests), f"{out}/checked")
+    versions = staged(edits.with_previous_version(checked, "customer_id"), f"{out}/versions")
+    base, columns = _max_id(t.shoppers), edits.CUSTOMER_COLUMNS
+    audited = edits.edit_audit(t.shoppers, checked, versions, base, "customers", "customer_id", edits.CUSTOMER_FIELDS, None)
+    write_all([
+        (edits.edited_rows(t.shoppers, checked, base, columns, "customer_id"), f"{out}/shoppers"),
+        (checked.where(F.col("reason").isNotNull()).select(*t.master_requests.columns, "reason"), f"{out}/rejects"),
+        (audit_ops.audit_entries(audited, _max_id(t.edit_logs), key="seq"), f"{out}/edit_logs"),
+    ])
+    return edits.edit_outcomes(checked, versions, columns, "customer_id")
+
+
+def save_master_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the forms for branches, staff, categories and payment methods; write the tables, rejects and audit entries."""
+    t, out = _setup(spark, root, out, "master-edits")
+    tables = {name: getattr(t, name) for name in masters.FORMS}
+    applied = staged(masters.apply_requests(tables, t.master_requests), f"{out}/applied")
+    write_all([
+        *[(masters.edited_table(name, table, applied), f"{out}/{name}") for name, table in tables.items()],
+        (applied.where(F.col("reason").isNotNull()).select(*t.master_requests.columns, "reason"), f"{out}/rejects"),
+        (audit_ops.audit_entries(masters.audit(applied), _max_id(t.edit_logs), key="seq"), f"{out}/edit_logs"),
+    ])
+    return applied.select("seq", "table_name", "action", "row_id", F.col("reason").isNull().alias("accepted"), "changed")
+
+
+def match_payment_methods(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Match the payment methods on tickets to the shop's list; write the tickets with the list's spelling."""
+    t, out = _setup(spark, root, out, "payment-methods")
+    write_table(tenders.respell(t.tickets, t.payment_methods), f"{out}/tickets")
+    return tenders.match(t.payment_methods, t.tickets)
 
 
 def save_settings_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -324,7 +359,7 @@ def audit_all_changes(spark: SparkSession, root: str, out: str | None = None) ->
     reversal = reversals.reverse_sales(t.tickets, t.ticket_lines, reversals.reversal_requests_from_log(t.edit_logs))
     status = orders.order_status_audit(orders.check_order_events(t.tickets, t.order_events))
     checked = staged(edits.check_product_requests(t.products, t.product_requests), f"{out}/product_requests")
-    products = edits.product_edit_audit(t.products, checked, edits.with_previous_version(checked), _max_id(t.products))
+    products = edits.edit_audit(t.products, checked, edits.with_previous_version(checked), _max_id(t.products))
     settings = edits.setting_audit(edits.setting_changes(t.small("shop_settings"), t.settings_requests))
     entries = audit_ops.build_audit_log([posting.audit, adjusted, reversal.audit, status, products, settings],
                                         _max_id(t.edit_logs))

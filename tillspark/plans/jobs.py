@@ -83,6 +83,18 @@ def sales_report_rows(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_report_rows(t.tickets, t.shoppers, t.small("branches"))
 
 
+def sales_list(spark: SparkSession, root: str, grain: str = "month", anchor: str = "2025-03",
+               branch_id: int | None = None) -> DataFrame:
+    """The sales list of one UTC day, month or year, newest first, for one branch or all."""
+    t = _tables(spark, root)
+    return reports.sales_list(t.tickets, t.shoppers, t.small("branches"), grain, anchor, branch_id)
+
+
+def branch_sales_list(spark: SparkSession, root: str) -> DataFrame:
+    """The sales list of branch 1 for March 2025."""
+    return sales_list(spark, root, "month", "2025-03", 1)
+
+
 def sales_in_period(spark: SparkSession, root: str, grain: str = "month", anchor: str = "2025-03",
                     branch_id: int | None = None) -> DataFrame:
     """Tickets of one UTC day, month or year (by default March 2025), optionally of one branch."""

@@ -52,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "settings_requests": _schema(("seq", L), ("company_name", S), ("tax_rate", S), ("address", S), ("contact", S),
                                  ("logo_url", S), ("app_logo_url", S), ("vat_id", S), ("currency", S),
                                  ("timezone", S), ("username", S), ("received_at", TS)),
+    "payment_methods": _schema(("id", L), ("name", S), ("is_active", T.BooleanType())),
+    "master_requests": _schema(("seq", L), ("table_name", S), ("action", S), ("row_id", L), ("customer_id", L), ("name", S),
+                               ("phone", S), ("email", S), ("address", S), ("contact", S), ("tax_rate", S), ("vat_id", S),
+                               ("logo_url", S), ("role", S), ("branch_id", L), ("username", S), ("received_at", TS)),
 }
 
 # The stored tables a backup covers; the others are feeds of requests.
