@@ -42,6 +42,15 @@ def test_token_files_hold_every_text_in_id_order(spark, docs):
     assert token_files.read_document(spark, path, 2) is None
 
 
+def test_names_of_special_tokens_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        file = f.read()
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b c", "no <|end|> here", ""]
+    want = [np.array(Tokenizer.from_str(file).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert token_files.TextEncoder(file).encode(texts) == want and want[1] == np.array([50256], "<u4").tobytes()
+
+
 def test_token_files_take_no_rows_and_rows_without_id(spark):
     empty = spark.createDataFrame([], DOCS)
     assert token_files.read_token_files(spark, token_files.write_token_files(empty)).count() == 0

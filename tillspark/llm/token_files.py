@@ -46,13 +46,14 @@ class TextEncoder:
 
     Such tokenizers never merge across a space that a non-blank character follows, so the ids
     of a text are those of its pieces in a row. New pieces are encoded many at a time, as one text.
+    The name of a special token in a text gives that token, as the library has it.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
@@ -72,8 +73,8 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.split(" ") for t in texts]
-        # A run of blanks must stay whole, so such texts are encoded as they are.
-        odd = {i for i, t in enumerate(texts) if _LOOSE.search(t)}
+        # A run of blanks and the name of a special token must stay whole, so such texts are encoded as they are.
+        odd = {i for i, t in enumerate(texts) if _LOOSE.search(t) or any(name in t for name in self._special)}
         need = set().union(*[p[1:] for i, p in enumerate(split) if i not in odd])
         missing = need.difference(self._known)
         if len(self._known) + len(missing) > KNOWN_PIECES:
