@@ -15,13 +15,15 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillspark.llm.text import slices_of_text
+
 # How texts are split for the ranks in byte_bpe_50k.tiktoken.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 100_000
 SHORT = 64
 _NONE = 1 << 62
 _PLACE = (1 << 32) - 1
@@ -145,8 +147,8 @@ class Encoder:
             else:
                 self._known[part] = np.array(merge_bytes(raw, self._ranks), "<u4").tobytes()
         short.sort(key=lambda p: len(p[1]))
-        for low in range(0, len(short), 10_000):
-            some = short[low:low + 10_000]
+        for low in range(0, len(short), 2000):
+            some = short[low:low + 2000]
             self._known.update(zip([p for p, _ in some], merge_short_parts([raw for _, raw in some], self._pairs)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -166,14 +168,12 @@ def encode(spark: SparkSession, text: Column | str, ranks_file: str | None = Non
     ranks = load_ranks(ranks_file)
     shared = spark.sparkContext.broadcast((ranks, token_pairs(ranks)))
 
-    @F.pandas_udf("binary")
-    def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def ids_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(*shared.value, pattern)
         for batch in texts:
-            found: list[bytes] = []
-            for low in range(0, len(batch), 1000):
-                found += encoder.encode([t or "" for t in batch.iloc[low:low + 1000]])
-            yield pd.Series(found, dtype=object)
+            yield pa.concat_arrays([pa.array(encoder.encode([t or "" for t in part.to_pylist()]), pa.binary())
+                                    for part in slices_of_text(batch)])
 
     return ids_of(text)
 
@@ -182,10 +182,10 @@ def decode(spark: SparkSession, ids: Column | str, ranks_file: str | None = None
     """The bytes that ``ids``, a binary value as :func:`encode` gives, stand for; none for NULL."""
     ranks = spark.sparkContext.broadcast(load_ranks(ranks_file))
 
-    @F.pandas_udf("binary")
-    def bytes_of(values: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def bytes_of(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: part for part, rank in ranks.value.items()}.__getitem__
         for batch in values:
-            yield pd.Series([b"".join(map(token, np.frombuffer(v or b"", "<u4").tolist())) for v in batch], dtype=object)
+            yield pa.array([b"".join(map(token, np.frombuffer(v.as_py() or b"", "<u4").tolist())) for v in batch], pa.binary())
 
     return bytes_of(ids)

@@ -7,8 +7,10 @@ feed, vertical tab, form feed, carriage return). Only A to Z are lower-cased.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,20 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slices_of_text(texts: pa.Array, size: int = 300_000) -> Iterator[pa.Array]:
+    """Consecutive slices of ``texts`` of at most ``size`` bytes, or of one text, so that long texts do not add up."""
+    import pyarrow.compute as pc
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    low = 0
+    if not len(texts):
+        yield texts
+    while low < len(texts):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(low, high - low)
+        low = high
+
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 2 ** 64))
 _BYTE = np.random.default_rng(20240229).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
