@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillspark.llm.text import stage
+from tillspark.llm.text import slices_of_text, stage
 
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+")
 SPACE = "▁"
-KNOWN_PIECES = 300_000
-JOINED_PIECES = 500
+KNOWN_PIECES = 60_000
+JOINED_PIECES = 300
 FREQUENT_PAIRS = 100_000
 
 Matrix = tuple[np.ndarray, np.ndarray]  # compressed rows: where each row's cells start, and the cells' columns
@@ -163,9 +163,10 @@ def align_tokens(docs: DataFrame, tokenizer_file: str | None = None, model_file:
     def align(batches):
         aligner = Aligner(*files.value)
         for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.slice(low, 1000)
-                a, b, groups, shared, text, links = zip(*aligner.align(part["text"].to_pylist()))
+            low = 0
+            for texts in slices_of_text(batch["text"]):
+                part, low = batch.slice(low, len(texts)), low + len(texts)
+                a, b, groups, shared, text, links = zip(*aligner.align(texts.to_pylist()))
                 pairs, n = zip(*[np.unique(x, return_counts=True) for x in links])
                 flat = np.concatenate(pairs)
                 cells = pa.StructArray.from_arrays([pa.array((flat >> 32).astype(np.int32)), pa.array(flat.astype(np.int32)),
