@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillspark.llm.text import ascii_lower, split_words, stage
+from tillspark.llm.text import ascii_lower, number_rows, split_words, stage
 
 WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 1_000_000
@@ -93,6 +93,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WO
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a passage of a benchmark item; all columns stay."""
-    bad = find_passages(docs, benchmark, length).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without the rows that hold a passage of a benchmark item, whatever their ids; all columns stay."""
+    rows = number_rows(docs, "numbered-documents")
+    texts = rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text"))
+    bad = find_passages(texts, benchmark, length).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select("_doc.*")

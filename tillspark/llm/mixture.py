@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillspark.llm.text import count_words, stage
+from tillspark.llm.text import count_words, number_rows, stage
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 8192
@@ -170,9 +170,11 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Fully taken documents keep their text as it is, in one row per turn through their source. Of others, each
     run of words that the mixture takes in one turn is a row of its own, cut out with its line breaks and
     indentation, so no row joins passages that are apart in the document. ``n_chars``, where there is one,
-    follows the new text.
+    follows the new text. Rows with NULL or repeated ids are documents of their own.
     """
-    _, taken = mix_sources(docs, **settings)
+    rows = number_rows(docs, "numbered-documents")
+    texts = rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text"), F.col("_doc.source").alias("source"))
+    _, taken = mix_sources(texts, **settings)
     parts = taken.groupBy("doc_id", "turn").agg(
         F.collect_list("from_word").alias("_begins"), F.collect_list(F.col("from_word") + F.col("n_words")).alias("_ends"),
         F.sum("n_words").alias("_taken"))
@@ -180,10 +182,10 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     runs = parts.select("doc_id", "_taken", F.sort_array(F.array_except("_begins", "_ends")).alias("_begins"),
                         F.sort_array(F.array_except("_ends", "_begins")).alias("_ends"))
     new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    others = F.struct(*[F.col(f"d.`{c}`") for c in docs.columns if c not in new])
-    joined = docs.alias("d").join(runs.alias("r"), F.col("d.doc_id") == F.col("r.doc_id")).select(
-        others.alias("_doc"), F.col("d.text").alias("_whole"), "_begins", "_ends", "_taken",
-        _with_blanks(F.col("d.text")).alias("_words"))
+    others = F.struct(*[F.col(f"d._doc.`{c}`") for c in docs.columns if c not in new])
+    joined = rows.alias("d").join(runs.alias("r"), F.col("d._row") == F.col("r.doc_id")).select(
+        others.alias("_doc"), F.col("d._doc.text").alias("_whole"), "_begins", "_ends", "_taken",
+        _with_blanks(F.col("d._doc.text")).alias("_words"))
     texts = F.when(F.size("_words") == F.col("_taken"), F.array("_whole")).otherwise(
         F.zip_with("_begins", "_ends", lambda begin, end: _cut(F.col("_words"), begin, end)))
     # The outer form keeps the planner from computing the texts once more to filter empty arrays.

@@ -47,6 +47,11 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(docs: DataFrame, job: str) -> DataFrame:
+    """Each row of ``docs`` as ``_doc``, under a number of its own, ``_row``, for documents whose ids are NULL or repeat."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), job)
+
+
 def slices_of_text(texts: pa.Array, size: int = 300_000) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` of at most ``size`` bytes, or of one text, so that long texts do not add up."""
     import pyarrow.compute as pc
