@@ -27,7 +27,7 @@ from tillspark.llm.text import slices_of_text, stage
 
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+")
 SPACE = "▁"
-KNOWN_PIECES = 120_000
+KNOWN_PIECES = 200_000
 JOINED_PIECES = 300
 FREQUENT_PAIRS = 100_000
 
