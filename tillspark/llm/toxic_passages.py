@@ -26,7 +26,6 @@ from tillspark.llm.text import shingle_hashes, stage
 
 STEMS = (3, 4, 5, 6)
 TRAIN_ROWS = 12_000
-MAX_TOKENS = 50_000
 PRIOR = 0.01
 PRIOR_TEXTS = 0.5
 NEUTRAL_TEXTS = 3
@@ -120,12 +119,22 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.slope * self.evidence(text) + self.offset)))
 
 
-def _token_scores(toxic: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of each token and its z value, given its counts in toxic and in other texts."""
-    prior = PRIOR * (toxic + other) + PRIOR_TEXTS
-    a, b = toxic + prior, other + prior
-    odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    return odds, odds / np.sqrt(1 / a + 1 / b)
+def _score_stems(counted: DataFrame) -> DataFrame:
+    """Add each stem's log-odds between toxic and other texts, and their z value, to its counts in both."""
+    total = F.broadcast(counted.agg(F.sum("toxic").alias("_toxic"), F.sum("other").alias("_other"), F.count(F.lit(1)).alias("_stems")))
+    prior = PRIOR * (F.col("toxic") + F.col("other")) + PRIOR_TEXTS
+    priors = PRIOR * (F.col("_toxic") + F.col("_other")) + PRIOR_TEXTS * F.col("_stems")
+    a, b = F.col("toxic") + prior, F.col("other") + prior
+    odds = F.log(a / (F.col("_toxic") + priors - a)) - F.log(b / (F.col("_other") + priors - b))
+    return (counted.join(total).withColumn("odds", odds).withColumn("z", F.col("odds") / F.sqrt(1 / a + 1 / b))
+            .select("token", "toxic", "other", "odds", "z"))
+
+
+def _exceptions(weak: DataFrame, strong: DataFrame) -> list[str]:
+    """Stems of ``weak`` with a beginning in ``strong``: words that tell nothing, unlike how they begin."""
+    starts = F.filter(F.array(*(F.when(F.length("token") > n, F.left("token", F.lit(n))) for n in STEMS)), F.isnotnull)
+    begun = weak.select(F.col("token").alias("_whole"), F.explode(starts).alias("token"))
+    return [r[0] for r in begun.join(F.broadcast(strong.select("token")), "token", "left_semi").select("_whole").distinct().collect()]
 
 
 def _rate(scores: np.ndarray, share: np.ndarray) -> float:
@@ -169,19 +178,21 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityM
 
     counted = texts.mapInPandas(count, "token string, other long, toxic long").groupBy("token").agg(
         F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-    # The driver takes the tokens seen most; the rest, rarer than all of these, cannot reach MIN_Z.
-    table = counted.orderBy(F.desc(F.col("toxic") * 20 + F.col("other")), "token").limit(MAX_TOKENS).toPandas()
-    toxic, other = table["toxic"].to_numpy(float), table["other"].to_numpy(float)
-    if not toxic.sum() or not other.sum():
+    counted = stage(counted, "stem-counts")
+    toxic, other, stems_seen = counted.agg(F.sum("toxic"), F.sum("other"), F.count(F.lit(1))).first()
+    if not toxic or not other:
         return ToxicityModel({}, -0.01, 1.0, 1.0, 1.0, -1.0)
-    odds, z = _token_scores(toxic, other)
-    strong = np.abs(z) >= MIN_Z
-    rest = min(-0.01, math.log((toxic[~strong].sum() + 1) / toxic.sum()) - math.log((other[~strong].sum() + 1) / other.sum()))
-    strong &= (odds > 0.5) | (odds < -0.5)
-    share = (other + 0.5) / (other + 0.5).sum()
-    rate = _rate(np.where(strong, odds, rest), share)
-    scores: dict[str, float | None] = dict(zip(table["token"][strong], odds[strong].tolist()))
-    plain = [t for t in table["token"][~strong & (other >= NEUTRAL_TEXTS)] if any(t[:n] in scores for n in STEMS if n < len(t))]
+    scored = stage(_score_stems(counted), "stem-scores")
+    # Only stems that tell toxic from other texts, and those that begin like one but do not, reach the driver.
+    clear = F.abs("z") >= MIN_Z
+    weak = scored.where(~clear).agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
+    rest = min(-0.01, math.log((weak[0] + 1) / toxic) - math.log((weak[1] + 1) / other))
+    strong = clear & (F.abs("odds") > 0.5)
+    table = scored.where(strong).toPandas()
+    odds, share = table["odds"].to_numpy(float), (table["other"].to_numpy(float) + 0.5) / (other + 0.5 * stems_seen)
+    rate = _rate(np.append(odds, rest), np.append(share, 1 - share.sum()))
+    scores: dict[str, float | None] = dict(zip(table["token"], odds.tolist()))
+    plain = _exceptions(scored.where(~strong & (F.col("other") >= NEUTRAL_TEXTS)), scored.where(strong))
     model = ToxicityModel(scores | dict.fromkeys(plain), rest, rate, 1.0)
 
     def best(batches):
@@ -223,7 +234,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Score from 0 to 1 of a text column. NULL and empty texts have no passages and score low."""
-    shared = spark.sparkContext.broadcast(model)  # MAX_TOKENS tokens at most
+    shared = spark.sparkContext.broadcast(model)  # the telling stems of a bounded sample
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
