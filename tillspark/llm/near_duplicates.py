@@ -209,17 +209,29 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _tell_apart(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``_doc`` with a ``_key`` per id and text, and ``_again`` where its id repeats.
+
+    The key is the ``doc_id``. Further texts under the same id get keys of their own, above 2 ** 62.
+    """
+    rows = docs.select(F.struct("*").alias("_doc"))
+    own = F.xxhash64("_doc.text")
+    other = F.xxhash64("_doc.doc_id", "_doc.text").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    return rows.join(repeated, F.col("_doc.doc_id") == F.col("_id"), "left").select(
+        "_doc", F.when(own != F.col("_first"), other).otherwise(F.col("_doc.doc_id")).alias("_key"), F.isnotnull("_id").alias("_again"))
+
+
 def remove_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay.
 
-    Of rows that repeat both an id and its text, one stays. Rows without an id all stay.
+    Different texts under one id are told apart. Of rows that repeat both an id and its text, one stays. Rows without
+    an id all stay.
     """
-    groups = stage(near_duplicate_groups(docs, width, percent), "duplicate-groups")
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    single = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*columns)
-    repeated = stage(groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-                     .where("_rows > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return single
-    once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.join(repeated, "doc_id", "left_anti").select(*columns).unionByName(once.select(*columns))
+    repeated = stage(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.xxhash64("text")).alias("_first")).where("_rows > 1").drop("_rows"), "repeated-ids")
+    texts = _tell_apart(docs.select("doc_id", "text"), repeated).select(F.col("_key").alias("doc_id"), "_doc.text")
+    gone = stage(near_duplicate_groups(texts, width, percent).where("NOT kept").select(F.col("doc_id").alias("_key")), "near-copies")
+    kept = _tell_apart(docs, repeated).join(gone, "_key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.where("NOT _again").unionByName(kept.where("_again").dropDuplicates(["_key"]))
+    return kept.select("_doc.*")
