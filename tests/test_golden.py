@@ -133,7 +133,7 @@ def test_reversal_first_wins_and_returns_stock(spark, shop):
          (12, 3, "void", "already voided", "ana", ts("2024-03-03 00:00:00")),
          (13, 99, "void", "unknown", "ana", ts("2024-03-03 00:00:00"))],
         "request_id long, sale_id long, kind string, note string, username string, timestamp timestamp")
-    result = reversals.reverse_sales(shop["tickets"], shop["ticket_lines"], requests)
+    result = reversals.reverse_sales(shop["tickets"], shop["ticket_lines"], reversals.check_reversals(shop["tickets"], requests))
     assert rows(result.summary, "sale_id", "request_id", "new_status", "returned_units", "line_count") == [
         (1, 10, "refunded", 3, 2)]
     assert rows(result.rejects, "request_id", "reason") == [(11, "already_reversed"), (12, "already_reversed"),

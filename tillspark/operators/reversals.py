@@ -34,8 +34,8 @@ class Reversal:
     rejects: DataFrame      # rejected requests with a reason
 
 
-def reverse_sales(tickets: DataFrame, lines: DataFrame, requests: DataFrame) -> Reversal:
-    """Apply reversal requests ordered by time (NULL last) then request id.
+def check_reversals(tickets: DataFrame, requests: DataFrame) -> DataFrame:
+    """Reversal requests with the ``reason`` of those rejected, taken by time (NULL last) then request id.
 
     ``requests`` has ``request_id, sale_id, kind`` (refund or void), ``note``
     (the reason given), ``username`` and ``timestamp``.
@@ -47,12 +47,16 @@ def reverse_sales(tickets: DataFrame, lines: DataFrame, requests: DataFrame) ->
     first = (requests.where(F.col("sale_id").isNotNull())
              .groupBy("sale_id").agg(F.min_by("request_id", order_key).alias("_first_id")))
     stored = tickets.select(F.col("id").alias("sale_id"), F.col("status").alias("_stored"), F.lit(True).alias("_found"))
-    checked = (requests.join(first, "sale_id", "left").join(stored, "sale_id", "left")
-               .withColumn("reason",
-                           F.when(F.col("sale_id").isNull() | F.col("_found").isNull(), F.lit("unknown_sale"))
-                           .when(F.col("_stored").isin(*REVERSED_STATUSES), F.lit("already_reversed"))
-                           .when(F.col("request_id") != F.col("_first_id"), F.lit("already_reversed"))))
-    rejects = checked.where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
+    reason = (F.when(F.col("sale_id").isNull() | F.col("_found").isNull(), F.lit("unknown_sale"))
+              .when(F.col("_stored").isin(*REVERSED_STATUSES), F.lit("already_reversed"))
+              .when(F.col("request_id") != F.col("_first_id"), F.lit("already_reversed")))
+    return (requests.join(first, "sale_id", "left").join(stored, "sale_id", "left")
+            .select(*requests.columns, reason.alias("reason")))
+
+
+def reverse_sales(tickets: DataFrame, lines: DataFrame, checked: DataFrame) -> Reversal:
+    """Apply the requests that passed :func:`check_reversals`."""
+    rejects = checked.where(F.col("reason").isNotNull())
     accepted = checked.where(F.col("reason").isNull()).select(
         "request_id", "sale_id", "kind", F.col("note").alias("status_reason"), "username", "timestamp",
         F.when(F.col("kind") == "refund", F.lit(_NEW_STATUS["refund"])).otherwise(F.lit(_NEW_STATUS["void"]))

@@ -139,13 +139,11 @@ def period_sales_reports(spark: SparkSession, root: str, out: str | None = None,
     t, out = _setup(spark, root, out, "period-reports")
     tickets = reports.sales_in_period(t.tickets, "month", anchor).drop("period_start")
     tickets = staged(tickets, f"{out}/tickets")
-    lines = t.ticket_lines.join(tickets.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
-    performance = staged(reports.item_performance(tickets, lines, t.products), f"{out}/item_performance")
+    performance = staged(reports.item_performance(tickets, t.ticket_lines, t.products), f"{out}/item_performance")
     write_all([
         (reports.sales_by_payment_method(tickets), f"{out}/tender_summary"),
         (reports.period_totals(tickets), f"{out}/period_totals"),
-        (reports.category_performance(tickets, lines, t.products, t.small("categories")),
-         f"{out}/category_performance"),
+        (reports.by_category(performance, t.products, t.small("categories"), ["period_start"]), f"{out}/category_performance"),
         (reports.top_items(performance, 10), f"{out}/top_items"),
         (reports.recent_sales(tickets, t.shoppers, t.small("branches"), 10), f"{out}/recent_sales"),
         (reports.period_overview(tickets), f"{out}/overview"),
@@ -223,13 +221,13 @@ def upgrade_legacy_lines(spark: SparkSession, root: str, out: str | None = None)
 def post_checkout_queue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Post the whole checkout queue: tickets, lines, stock, audit entries and rejects."""
     t, out = _setup(spark, root, out, "post-checkouts")
-    posting = checkout.post_checkouts(t.checkouts, t.products, t.small("staff"),
-                                      _max_id(t.tickets), _max_id(t.ticket_lines))
+    checked = staged(checkout.check_queue(t.checkouts), f"{out}/checked")
+    posting = checkout.post_checkouts(checked, t.products, t.small("staff"), _max_id(t.tickets), _max_id(t.ticket_lines))
+    lines = staged(posting.lines, f"{out}/ticket_lines")
     entries = audit_ops.audit_entries(posting.audit, _max_id(t.edit_logs), key="seq")
     write_all([
         (posting.tickets, f"{out}/tickets"),
-        (posting.lines, f"{out}/ticket_lines"),
-        (checkout.apply_movements(t.products, posting.movements), f"{out}/products"),
+        (checkout.apply_movements(t.products, checkout.sale_movements(lines)), f"{out}/products"),
         (entries, f"{out}/edit_logs"),
         (posting.rejects, f"{out}/rejects"),
         (posting.summary, f"{out}/summary"),
@@ -250,8 +248,8 @@ def apply_stock_adjustments(spark: SparkSession, root: str, out: str | None = No
 def reverse_logged_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the refunds and voids recorded in the audit trail; write every changed table."""
     t, out = _setup(spark, root, out, "reverse-sales")
-    requests = staged(reversals.reversal_requests_from_log(t.edit_logs), f"{out}/requests")
-    result = reversals.reverse_sales(t.tickets, t.ticket_lines, requests)
+    checked = staged(reversals.check_reversals(t.tickets, reversals.reversal_requests_from_log(t.edit_logs)), f"{out}/checked")
+    result = reversals.reverse_sales(t.tickets, t.ticket_lines, checked)
     # Line ids are unique, so they give each returned line's adjustment a unique id.
     adjustments = staged(result.adjustments.withColumn("id", _max_id(t.stock_adjustments) + F.col("line_id")),
                          f"{out}/stock_adjustments")
@@ -345,22 +343,20 @@ def merge_duplicate_shoppers(spark: SparkSession, root: str, out: str | None = N
     return loyalty.merged_totals(people, t.tickets)
 
 
+# Jobs that change tables and write an audit entry per accepted change.
+AUDITED_JOBS = (post_checkout_queue, apply_stock_adjustments, reverse_logged_sales, apply_order_status_events,
+                save_product_edits, save_customer_edits, save_master_edits, save_settings_edits)
+
+
 def audit_all_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit entries for every change the batch jobs accept, numbered after the existing trail.
+    """Run every job that changes tables and put their audit entries into one trail, numbered after the existing one.
 
     Covers sale postings (CREATE), stock adjustments (ADJUST_STOCK), logged
     reversals (REFUND, VOID), order status events (UPDATE_STATUS), and edits of
-    products and settings (CREATE, UPDATE, DELETE).
+    products, customers, other master records and settings (CREATE, UPDATE,
+    DELETE). Each job starts from the tables as given and writes to ``out/<job>``.
     """
     t, out = _setup(spark, root, out, "audit")
-    posting = checkout.post_checkouts(t.checkouts, t.products, t.small("staff"),
-                                      _max_id(t.tickets), _max_id(t.ticket_lines))
-    _, _, adjusted, _ = ledger.apply_stock_adjustments(t.products, t.stock_adjustments)
-    reversal = reversals.reverse_sales(t.tickets, t.ticket_lines, reversals.reversal_requests_from_log(t.edit_logs))
-    status = orders.order_status_audit(orders.check_order_events(t.tickets, t.order_events))
-    checked = staged(edits.check_product_requests(t.products, t.product_requests), f"{out}/product_requests")
-    products = edits.edit_audit(t.products, checked, edits.with_previous_version(checked), _max_id(t.products))
-    settings = edits.setting_audit(edits.setting_changes(t.small("shop_settings"), t.settings_requests))
-    entries = audit_ops.build_audit_log([posting.audit, adjusted, reversal.audit, status, products, settings],
-                                        _max_id(t.edit_logs))
-    return staged(entries, f"{out}/edit_logs")
+    run_all([lambda job=job: job(spark, root, f"{out}/{job.__name__}") for job in AUDITED_JOBS], parallel=2)
+    written = [spark.read.parquet(f"{out}/{job.__name__}/edit_logs") for job in AUDITED_JOBS]
+    return staged(audit_ops.build_audit_log(written, _max_id(t.edit_logs)), f"{out}/edit_logs")
