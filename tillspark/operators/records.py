@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillspark.functions.columns import is_blank
+from tillspark.session import new_output_dir
 
 
 @dataclass(frozen=True)
@@ -76,13 +77,46 @@ def insert_records(table: DataFrame, requests: DataFrame, name: str, id_base: Co
     return inserted, rejects
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that each step of a loop starts from a table."""
+    path = new_output_dir(df.sparkSession, "key-moves")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def granted_moves(table: DataFrame, moves: DataFrame, key: str) -> DataFrame:
+    """``id`` of the rows of ``moves`` (``seq``, ``id``, ``key``) that may take the key they ask for.
+
+    The first request for a key may have it if no row of ``table`` holds it or its one holder moves away itself.
+    Chains of such hand-overs end at a key that is free or at one that stays taken; a ring of rows that swap their keys
+    goes through. Each turn doubles how far along its chain a row looks, so the turns grow with the log of the
+    longest chain.
+    """
+    asks = _key_present(key)
+    first = moves.where(asks).groupBy(key).agg(F.min("seq").alias("_first"))
+    holders = table.where(asks).groupBy(key).agg(F.max("id").alias("_holder"), F.count(F.lit(1)).alias("_holders"))
+    state = F.when(~asks | F.col("_holder").isNull(), F.lit(True)).when(F.col("_holders") > 1, F.lit(False))
+    chain = _written(moves.join(first, key, "left").where(~asks | (F.col("seq") == F.col("_first")))
+                     .join(holders, key, "left").select("id", F.col("_holder").alias("next"), state.alias("free")))
+    waiting = chain.where("free IS NULL").count()
+    while waiting:
+        ahead = chain.select(F.col("id").alias("next"), F.col("next").alias("_next"), F.col("free").alias("_free"), F.lit(True).alias("_moves"))
+        chain = _written(chain.where("free IS NOT NULL").unionByName(
+            chain.where("free IS NULL").join(ahead, "next", "left").select(
+                "id", F.col("_next").alias("next"), F.when(F.col("_moves").isNull(), F.lit(False)).otherwise(F.col("_free")).alias("free"))))
+        before, waiting = waiting, chain.where("free IS NULL").count()
+        if waiting == before:  # every chain with an end has found it
+            break
+    return chain.where("free IS NULL OR free").select("id")
+
+
 def update_records(table: DataFrame, changes: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Overwrite every editable column of the rows named by ``changes.id``.
 
     The last change per id (by ``seq``) wins and replaces all columns it
     carries, NULLs included. Unknown ids are rejected, as is a change to a
-    unique key that a stored row holds or an earlier change asks for. Returns (new table,
-    applied changes, rejects).
+    unique key that another row keeps or an earlier change asks for. Rows may swap their keys or
+    hand them on in the same batch (:func:`granted_moves`). Returns (new table, applied changes, rejects).
     """
     editable = [c for c in changes.columns if c not in ("seq", "id")]
     last = (changes.groupBy("id").agg(F.max_by(F.struct("seq", *editable), "seq").alias("_c"))
@@ -94,16 +128,12 @@ def update_records(table: DataFrame, changes: DataFrame, name: str) -> tuple[Dat
     candidate = checked.where(F.col("reason").isNull())
     if rules.unique and rules.unique in editable:
         key = rules.unique
-        # A row may move to a key that no stored row holds, even if its holder asks for another, and
-        # that no earlier request claims.
-        held = table.where(_key_present(key)).select(key).distinct().withColumn("_held", F.lit(True))
-        moves = ~F.col(key).eqNullSafe(F.col("_old_key"))
-        asked = candidate.join(table.select("id", F.col(key).alias("_old_key")), "id", "left")
-        claims = asked.where(moves & _key_present(key)).groupBy(key).agg(F.min("seq").alias("_first"))
-        taken = moves & (F.col("_held") | (F.col("seq") > F.col("_first")))
-        flagged = (asked.join(held, key, "left").join(claims, key, "left")
-                   .withColumn("reason", F.when(taken, F.lit("taken_key")))
-                   .drop("_held", "_first", "_old_key"))
+        asked = candidate.join(table.select("id", F.col(key).alias("_old_key")), "id", "left").withColumn(
+            "_moves", ~F.col(key).eqNullSafe(F.col("_old_key")))
+        granted = granted_moves(table, asked.where("_moves").select("seq", "id", key), key).withColumn("_granted", F.lit(True))
+        flagged = (asked.join(granted, "id", "left")
+                   .withColumn("reason", F.when(F.col("_moves") & F.col("_granted").isNull(), F.lit("taken_key")))
+                   .drop("_granted", "_moves", "_old_key"))
         checked = checked.where(F.col("reason").isNotNull()).unionByName(flagged)
     applied = checked.where(F.col("reason").isNull())
     rejects = checked.where(F.col("reason").isNotNull())

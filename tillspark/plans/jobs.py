@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillspark.operators import audit, checkout, customers, demand, directory, inventory, ledger, loyalty, orders, reports
+from tillspark.operators import (audit, checkout, customers, demand, directory, inventory, ledger, links, loyalty, orders, planning,
+                                 reports)
 from tillspark.session import use_utc
 from tillspark.sources.tables import Tables
 
@@ -125,6 +126,24 @@ def forecast_product_demand(spark: SparkSession, root: str, month: str = "2025-1
     return demand.forecast_demand(t.tickets, t.ticket_lines, t.products, month)
 
 
+def busy_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Average sales per branch, weekday and hour in the shop's own time zone."""
+    t = _tables(spark, root)
+    return planning.busy_hours(t.tickets, planning.shop_time_zone(t.shop_settings))
+
+
+def stock_cover(spark: SparkSession, root: str, as_of: str = "2026-01-01", days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at its recent rate of sale."""
+    t = _tables(spark, root)
+    return planning.stock_cover(t.products, t.tickets, t.ticket_lines, as_of, days)
+
+
+def check_ticket_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose stored amounts do not follow from their lines."""
+    t = _tables(spark, root)
+    return links.wrong_totals(t.tickets, t.ticket_lines)
+
+
 # Customers
 
 def customer_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
