@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillspark.operators import reports
 from tillspark.plans import jobs
 
 
@@ -45,3 +48,21 @@ def test_batch_plans_run_no_python_and_no_cartesian_product(spark, job):
 def test_settings_are_read_once_per_query(spark):
     plan = plan_of(jobs.build_receipts(spark, data_dir("sf0.01")))
     assert plan.count("Subquery:") == 1
+
+
+def test_sales_without_a_customer_do_not_meet_in_one_task(spark):
+    tickets = spark.range(0, 400, 1, 4).selectExpr("id", "timestamp'2025-03-01' AS timestamp", "'completed' AS status", "'cash' AS payment_method",
+                                                  "1.0D AS total", "if(id % 4 = 0, id, NULL) AS customer_id", "1L AS branch_id", "NULL::long AS completed_at_branch_id")
+    shoppers = spark.range(0, 400, 8).selectExpr("id", "concat('n', id) AS name", "'1' AS phone", "'a' AS address")
+    branches = spark.range(1, 2).selectExpr("id", "'North' AS name")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = reports.sales_report_rows(tickets, shoppers, F.broadcast(branches)).select("id", "customer_name", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.id, r.customer_name) for r in rows) == [(i, f"n{i}" if i % 8 == 0 else None) for i in range(400)]
+    assert max(Counter(r.task for r in rows if r.id % 4).values()) == 75

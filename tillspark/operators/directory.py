@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillspark.functions.columns import is_booked, parse_rate, period_start, user_or_system, zero_if_null
+from tillspark.functions.distributed import look_up
 
 # Settings keys a shop can hold, in the order the settings screen shows them.
 KNOWN_SETTINGS = ("company_name", "tax_rate", "currency", "address", "contact", "vat_id", "timezone")
@@ -86,7 +87,7 @@ def build_receipts(tickets: DataFrame, lines: DataFrame, branches: DataFrame, se
                          F.col("vat_id").alias("_b_vat"), F.col("tax_rate").alias("_b_rate"))
     cust = shoppers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
     counts = lines.groupBy(F.col("sale_id").alias("id")).agg(F.count(F.lit(1)).alias("line_count"))
-    out = (tickets.join(br, "branch_id", "left").join(cust, "customer_id", "left")
+    out = (look_up(tickets, cust, "customer_id").join(br, "branch_id", "left")
            .join(counts, "id", "left").withColumn("_shop", settings_value(settings)))
     shop = F.col("_shop")
     discount = F.col("discount")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillspark.functions.columns import REVERSED_STATUSES, is_blank, is_open, utc_date
+from tillspark.functions.distributed import look_up
 
 
 def sale_line_details(lines: DataFrame, products: DataFrame, sale_ids: DataFrame | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def open_orders(tickets: DataFrame, lines: DataFrame, products: DataFrame, shopp
                                                         "price_at_sale"))).alias("lines")))
     cust = shoppers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"),
                            F.col("phone").alias("customer_phone"), F.col("address").alias("customer_address"))
-    out = (orders.join(cust, "customer_id", "left")
+    out = (look_up(orders, cust, "customer_id")
            .join(nested.withColumnRenamed("sale_id", "id"), "id", "left"))
     empty = F.array().cast(nested.schema["lines"].dataType)
     return out.select("id", "timestamp", "status", "preparation_status", "branch_id", "customer_name",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillspark.functions.columns import (counts_as_revenue, is_booked, period_bounds, period_start,
                                          utc_date, zero_if_null)
-from tillspark.functions.distributed import global_rank
+from tillspark.functions.distributed import global_rank, look_up
 
 
 def sales_in_period(tickets: DataFrame, grain: str = "month", anchor: str | None = None,
@@ -235,7 +235,7 @@ def sales_report_rows(tickets: DataFrame, shoppers: DataFrame, branches: DataFra
     origin = branches.select(F.col("id").alias("branch_id"), F.col("name").alias("_origin"))
     done = branches.select(F.col("id").alias("completed_at_branch_id"),
                            F.col("name").alias("completed_branch_name"))
-    out = (tickets.join(cust, "customer_id", "left").join(origin, "branch_id", "left")
+    out = (look_up(tickets, cust, "customer_id").join(origin, "branch_id", "left")
            .join(done, "completed_at_branch_id", "left"))
     cab, bid = F.col("completed_at_branch_id"), F.col("branch_id")
     via = cab.isNotNull() & (bid.isNull() | (cab != bid))
@@ -252,7 +252,7 @@ def sales_list(tickets: DataFrame, shoppers: DataFrame, branches: DataFrame, gra
         "id", "timestamp", "status", "payment_method", "subtotal", "tax", "total", "branch_id", "customer_id"),
         [F.col("timestamp").desc(), F.col("id").desc()], out="position")
     cust = shoppers.select(F.col("id").alias("customer_id"), *[F.col(c).alias(f"customer_{c}") for c in ("name", "phone", "address")])
-    named = kept.join(cust, "customer_id", "left").join(
+    named = look_up(kept, cust, "customer_id").join(
         branches.select(F.col("id").alias("branch_id"), F.col("name").alias("_origin")), "branch_id", "left")
     return named.select("position", "id", "timestamp", "status", "payment_method", "subtotal", "tax", "total", "branch_id",
                         _branch_label(F.col("branch_id"), F.col("_origin")).alias("branch_name"),
