@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillspark.operators import reports
+from tillspark.operators import reports, scopes
 from tillspark.plans import jobs
+from tillspark.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -66,3 +67,17 @@ def test_sales_without_a_customer_do_not_meet_in_one_task(spark):
             spark.conf.set(k, v)
     assert sorted((r.id, r.customer_name) for r in rows) == [(i, f"n{i}" if i % 8 == 0 else None) for i in range(400)]
     assert max(Counter(r.task for r in rows if r.id % 4).values()) == 75
+
+
+def test_items_of_all_scopes_are_added_up_where_they_are_repeated(spark, monkeypatch):
+    monkeypatch.setattr(scopes, "LINES_PER_TASK", 50, raising=False)
+    t = Tables(spark, data_dir("sf0.001"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        items = scopes.scope_items(t.tickets, t.ticket_lines, t.products)
+        above_repeats = plan_of(items).split("Generate", 1)[0]
+        assert "Exchange" not in above_repeats.replace("BroadcastExchange", "")
+        assert items.rdd.getNumPartitions() == -(-t.ticket_lines.count() // 50)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillspark.functions.columns import is_booked, zero_if_null
+from tillspark.functions.distributed import task_count
 from tillspark.operators.reports import by_category, item_sales, sales_in_period
 
 GRAINS = ("day", "month", "year")
 SCOPE = ("grain", "period_start", "branch_id")
+# Sale lines per task when items are added up: each may count in six scopes, whose sums the task holds in memory.
+LINES_PER_TASK = 200_000
 
 
 def in_scopes(per_day: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -59,8 +62,14 @@ def scope_tenders(tickets: DataFrame, grains: Sequence[str] = GRAINS) -> DataFra
 
 
 def scope_items(tickets: DataFrame, lines: DataFrame, products: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Units, revenue, cost and profit of every product in every scope."""
-    sums = (in_scopes(item_sales(tickets, lines, "day", by_branch=True), grains).groupBy(*SCOPE, "item_id")
+    """Units, revenue, cost and profit of every product in every scope.
+
+    A product's days are brought together before they are repeated for their scopes, so the repeated rows are
+    added up where they are made. The number of tasks follows the number of lines.
+    """
+    tasks = task_count(lines, LINES_PER_TASK)
+    per_day = item_sales(tickets, lines.repartition(tasks, "sale_id"), "day", by_branch=True).repartition(tasks, "item_id")
+    sums = (in_scopes(per_day, grains).groupBy(*SCOPE, "item_id")
             .agg(*[F.sum(c).alias(c) for c in ("total_quantity", "total_revenue", "total_cogs")]))
     return (sums.join(products.select(F.col("id").alias("item_id"), "name"), "item_id")
             .withColumn("total_profit", F.col("total_revenue") - F.col("total_cogs")))
