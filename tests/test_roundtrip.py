@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import tempfile
 
 import pytest
@@ -75,6 +76,17 @@ def test_restore_replaces_by_key_or_unique_name(spark):
     assert sorted(tuple(r) for r in merged.collect()) == [(1, "Food")]
 
 
+def test_backup_files_are_compressed_and_cut(spark, monkeypatch):
+    monkeypatch.setattr(backup, "ROWS_PER_FILE", 300, raising=False)
+    folder = tempfile.mkdtemp(prefix="backups-")
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "'Drinks' AS name")
+    backup.write_backup({"categories": rows}, f"{folder}/b1")
+    files = [f for f in os.listdir(f"{folder}/b1/categories") if f.startswith("part-")]
+    assert len(files) == 4 and sum(os.path.getsize(f"{folder}/b1/categories/{f}") for f in files) < 10_000
+    back, rejects = backup.read_backup(spark, folder, "categories")
+    assert sorted((r.id, r.name) for r in back.collect()) == [(i, "Drinks") for i in range(1000)] and rejects.collect() == []
+
+
 def _parse_details(details):
     """Brute force: what each details text should explode to."""
     if details is None:

@@ -22,6 +22,8 @@ from tillspark.sources.tables import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, UNIQU
 # Column names never written to a backup.
 SECRET_COLUMNS = ("password", "password_hash", "secret", "token")
 CORRUPT = "_corrupt_record"
+# A gzipped file is read by one task, so a backup is cut into files of at most this many rows.
+ROWS_PER_FILE = 1_000_000
 # Timestamps keep microseconds and their UTC offset in a backup.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -31,9 +33,10 @@ def _without_secrets(df: DataFrame) -> DataFrame:
 
 
 def write_backup(tables: Mapping[str, DataFrame], path: str) -> None:
-    """Write each table as JSON Lines under ``path/<table>``, NULLs as explicit nulls."""
+    """Write each table as gzipped JSON Lines under ``path/<table>``, NULLs as explicit nulls."""
     for name, df in tables.items():
         (_without_secrets(df).write.mode("errorifexists")
+         .option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
          .option("ignoreNullFields", "false").option("timestampFormat", TIMESTAMP_FORMAT).json(f"{path.rstrip('/')}/{name}"))
 
 
