@@ -76,6 +76,20 @@ def test_restore_replaces_by_key_or_unique_name(spark):
     assert sorted(tuple(r) for r in merged.collect()) == [(1, "Food")]
 
 
+def test_later_rows_win_and_single_rows_stay_where_they_are(spark):
+    # Backups made up for the test: b2 repeats customer 2 of b1.
+    current = spark.createDataFrame([(i, "old", None, None, None, None) for i in (1, 2, 9)], SCHEMAS["shoppers"])
+    rows = [(1, "b1", 0), (2, "b1", 1), (2, "b2", 0), (3, "b2", 1)]
+    incoming = spark.createDataFrame(rows, "id long, name string, r long").selectExpr(
+        "id", "name", "NULL::string AS phone", "NULL::string AS email", "NULL::string AS address", "NULL::timestamp AS created_at",
+        "name AS _source_file", "named_struct('f', name, 'b', 0L, 'r', r) AS _order")
+    merged = backup.restore_table(current, incoming, "shoppers")
+    assert sorted((r.id, r.name) for r in merged.collect()) == [(1, "b1"), (2, "b2"), (3, "b2"), (9, "old")]
+    replaced = backup.restore_table(current, incoming, "shoppers", "replace")
+    plan = replaced._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_backup_files_are_compressed_and_cut(spark, monkeypatch):
     monkeypatch.setattr(backup, "ROWS_PER_FILE", 300, raising=False)
     folder = tempfile.mkdtemp(prefix="backups-")

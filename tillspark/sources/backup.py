@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tillspark.functions.distributed import write_once
 from tillspark.session import is_missing_path
-from tillspark.sources.tables import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, UNIQUE_NAMES
+from tillspark.sources.tables import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, UNIQUE_NAMES, broadcast_if_small
 
 # Column names never written to a backup.
 SECRET_COLUMNS = ("password", "password_hash", "secret", "token")
@@ -128,9 +129,12 @@ def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str
     for key in keys:
         # The latest position per key, by an aggregate that combines on the map
         # side, so a key repeated many times is never gathered into one task.
-        latest = (incoming.where(F.col(key).isNotNull()).groupBy(key)
-                  .agg(F.max("_order").alias("_latest")))
-        kept = (kept.join(latest, key, "left")
+        # Only keys that came more than once need the look, so rows of a single
+        # backup are not shuffled whole.
+        latest = write_once(incoming.where(F.col(key).isNotNull()).groupBy(key)
+                            .agg(F.max("_order").alias("_latest"), F.count(F.lit(1)).alias("_copies"))
+                            .where("_copies > 1").drop("_copies"), "repeated-keys")
+        kept = (kept.join(broadcast_if_small(latest), key, "left")
                 .where(F.col("_latest").isNull() | (F.col("_order") == F.col("_latest"))).drop("_latest"))
     kept = kept.select(*cols)
     if mode == "replace":
