@@ -87,17 +87,19 @@ def _draw_shards(seed: int, slots_per_shard: int):
 
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, slots_per_shard: int = SHARD_SLOTS,
-                seed: int = 0) -> tuple[DataFrame, DataFrame]:
+                seed: int = 0, order: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan the mixture of ``docs`` (``doc_id``, ``text``, ``source``).
 
     Returns the documents (``doc_id``, ``size``, ``source_size``, ``target``) and what the
     mixture takes of them (``doc_id``, ``turn``, ``shard``, ``from_word``, ``n_words``), one row per
     piece of a taken block; ``turn`` counts how often the source was gone through before.
     Documents without words are in no block and are never taken. A NULL source is a
-    source of its own. Rows are told apart by ``doc_id``.
+    source of its own. Rows are told apart by ``doc_id``. ``order``, a 64-bit hash of it by default,
+    places the documents within their source.
     """
     spark = docs.sparkSession
-    sized = stage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "mix-sizes")
+    sized = stage(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
+                              (F.xxhash64("doc_id") if order is None else order).alias("_hash")), "mix-sizes")
     targets = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     count = F.ceil(F.col("source_size") / block_words)
     length = F.ceil(F.col("source_size") / F.greatest(count, F.lit(1)))
@@ -110,7 +112,6 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, slots_per_shard
     rows = max(1, sized.count())
     bits = max(0, (rows // CHUNK_ROWS).bit_length())
     placed = (sized.join(plan, sized["source"].eqNullSafe(plan["source"])).drop("source")
-              .withColumn("_hash", F.xxhash64("doc_id"))
               .withColumn("_chunk", F.shiftrightunsigned("_hash", 64 - bits) if bits else F.lit(0).cast("long")))
     inside = Window.partitionBy("source_no", "_chunk").orderBy("_hash", "doc_id").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -170,11 +171,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Fully taken documents keep their text as it is, in one row per turn through their source. Of others, each
     run of words that the mixture takes in one turn is a row of its own, cut out with its line breaks and
     indentation, so no row joins passages that are apart in the document. ``n_chars``, where there is one,
-    follows the new text. Rows with NULL or repeated ids are documents of their own.
+    follows the new text. Rows with NULL or repeated ids are documents of their own. Where ids are
+    unique, the mixture takes the words that :func:`taken_words` counts.
     """
     rows = number_rows(docs, "numbered-documents")
-    texts = rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text"), F.col("_doc.source").alias("source"))
-    _, taken = mix_sources(texts, **settings)
+    texts = rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text"), F.col("_doc.source").alias("source"),
+                        F.when(F.col("_doc.doc_id").isNull(), F.xxhash64("_row")).otherwise(F.xxhash64("_doc.doc_id")).alias("_place"))
+    _, taken = mix_sources(texts, order=F.col("_place"), **settings)
     parts = taken.groupBy("doc_id", "turn").agg(
         F.collect_list("from_word").alias("_begins"), F.collect_list(F.col("from_word") + F.col("n_words")).alias("_ends"),
         F.sum("n_words").alias("_taken"))
