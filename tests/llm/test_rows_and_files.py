@@ -51,6 +51,24 @@ def test_names_of_special_tokens_are_encoded_as_the_library_does():
     assert token_files.TextEncoder(file).encode(texts) == want and want[1] == np.array([50256], "<u4").tobytes()
 
 
+def test_texts_encode_as_the_library_does_with_each_word_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.TextEncoder(f.read())
+    library, given = encoder._tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+    encoder._tokenizer = Counting()
+    # Made-up texts with every kind of sign that may follow a word.
+    texts = ["we harbour, harbour. harbour! (harbour) harbour.\nAnd harbour", "", " x", "don't can't's O'Neil's, a a, a'", "two  blanks,  end ",
+             "\u00fc\u00df, \u00e9t\u00e9\u0301. n\u00b2, \u01bb! \u4e2d\u6587, \u00d7y, x\u00a0y, 3rd, a1,b2 _c_, d\x00e tab\tin\r\nline, \U0001f600ok, A\u0130."]
+    assert encoder.encode(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode([]) == []
+    assert " ".join(given).count("harbour") == 2  # alone and behind a bracket
+
+
 def test_token_files_take_no_rows_and_rows_without_id(spark):
     empty = spark.createDataFrame([], DOCS)
     assert token_files.read_token_files(spark, token_files.write_token_files(empty)).count() == 0
