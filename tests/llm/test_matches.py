@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,19 @@ def test_near_duplicates_of_odd_tables(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 3, 4] and kept.columns == ["doc_id", "text", "root"]
 
 
+def test_sketches_hold_few_whole_sets_at_a_time():
+    class Captured:
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, function, schema):
+            return function
+    texts = pd.DataFrame({"doc_id": range(2500), "text": [f"made up text {i}" for i in range(2500)]})
+    frames = list(near_duplicates.sketch_documents(Captured(), 4)([texts]))
+    assert [len(f) for f in frames] == [1000, 1000, 500]
+    assert pd.concat(frames)["doc_id"].tolist() == list(range(2500)) and all((f["n"] == 1).all() for f in frames)
+
+
 def test_components_of_a_path(spark):
     path = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (5, 5)]
     got = near_duplicates.connected_components(spark.createDataFrame(path, "a long, b long")).collect()

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ SKETCH = 64
 MISSED = 2e-6
 BLOCK = 1024
 BROADCAST_IDS = 1_000_000
+SETS_AT_ONCE = 1000
 
 
 def shared_values(percent: int) -> int:
@@ -46,14 +48,21 @@ def shared_values(percent: int) -> int:
     return shared
 
 
+def _few_rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, at most ``SETS_AT_ONCE`` at a time, as their whole sets take more memory than the texts."""
+    for pdf in batches:
+        for low in range(0, len(pdf), SETS_AT_ONCE):
+            yield pdf.iloc[low:low + SETS_AT_ONCE]
+
+
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, set size ``n``, ``digest`` of the whole set and ``sketch``. No words give an empty set."""
     def sketch(batches):
-        for pdf in batches:
+        for pdf in _few_rows(batches):
             sets = [shingle_hashes(t, width) for t in pdf["text"]]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "n": [len(s) for s in sets],
                                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                                "sketch": [s[:SKETCH].view(np.int64) for s in sets]})
+                                "sketch": [s[:SKETCH].view(np.int64) for s in sets]}, index=pdf.index)
     return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n long, digest binary, sketch array<long>")
 
 
@@ -184,8 +193,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
     lists = stage(_lists(reps, percent), "similar-lists")
 
     def whole_sets(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "set": [shingle_hashes(t, width).tobytes() for t in pdf["text"]]})
+        for pdf in _few_rows(batches):
+            yield pd.DataFrame({"doc_id": pdf["doc_id"], "set": [shingle_hashes(t, width).tobytes() for t in pdf["text"]]}, index=pdf.index)
     listed = stage(lists.select("doc_id").distinct(), "listed-documents")
     if listed.count() <= BROADCAST_IDS:  # 8 bytes each; more are joined by a shuffle
         listed = F.broadcast(listed)
