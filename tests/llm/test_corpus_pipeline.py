@@ -69,3 +69,16 @@ def test_pipeline_of_empty_tables(spark, tmp_path):
     for name, columns in {"documents": DOCS, "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
         spark.createDataFrame([], columns).write.parquet(f"{root}/{name}.parquet")
     assert corpus_pipeline.run(spark, root).count() == 0
+
+
+@pytest.mark.parametrize("name", ["toxicity", "near duplicates"])
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, corpus, name):
+    def letters(batches):
+        for pdf in batches:
+            yield pdf[["text"]].agg(lambda texts: texts.str.len().sum()).to_frame("n")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.read.parquet(f"{corpus[0]}/documents.parquet")
+    dict(corpus_pipeline.STAGES)[name](spark, docs, corpus[0])
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat(cast(id % 10 as string), 100000) AS text")
+    sizes = [r["n"] for r in texts.mapInPandas(letters, "n long").collect()]
+    assert sum(sizes) >= 20_000_000 and max(sizes) <= 5_000_000

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillspark.llm.text import shingle_hashes, stage
+from tillspark.session import use_small_batches
 
 SKETCH = 64
 MISSED = 2e-6
@@ -186,6 +187,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, percent: int = 80) ->
     A ``percent`` too low for the sketches, under 20, is refused.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     sketches = stage(sketch_documents(docs, width), "sketches")
     usable = sketches.where("n > 0 AND doc_id IS NOT NULL")
     classes = stage(usable.groupBy("digest", "n").agg(F.min("doc_id").alias("rep")), "equal-sets")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillspark.llm.text import shingle_hashes, stage
+from tillspark.session import use_small_batches
 
 STEMS = (3, 4, 5, 6)
 TRAIN_ROWS = 12_000
@@ -155,6 +156,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityM
     is what allows the broadcast and the small model on the driver. NULL labels do not count. Without
     examples of both kinds the model scores every text below one half.
     """
+    use_small_batches(docs.sparkSession)
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
 
@@ -234,6 +236,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Score from 0 to 1 of a text column. NULL and empty texts have no passages and score low."""
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # the telling stems of a bounded sample
 
     @F.pandas_udf("double")
