@@ -161,6 +161,15 @@ def _fold(events):
     return sorted((b, i, q, p) for (b, i), (q, p) in lines.items())
 
 
+def test_basket_quantities_may_pass_through_any_size(spark):
+    steps = [("add", None, 2.0), ("change", 2**63 - 1, None), ("change", -10, None)]
+    low = [("add", None, 3.0), ("change", -2**63, None), ("change", -2**63, None), ("add", None, 4.0)]
+    rows = [(1, n, item, *step) for item, actions in ((7, steps), (8, low)) for n, step in enumerate(actions)]
+    df = spark.createDataFrame(rows, "basket_id long, seq long, item_id long, action string, delta long, price double")
+    got = sorted((r.item_id, r.quantity, r.price, r.basket_units) for r in checkout.consolidate_baskets(df).collect())
+    assert got == [(7, 2**63 - 10, 2.0, 2**63 - 8), (8, 2, 3.0, 2**63 - 8)]
+
+
 def test_consolidate_baskets_matches_brute_force(spark):
     import random
     rng = random.Random(7)
