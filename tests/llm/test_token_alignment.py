@@ -66,6 +66,24 @@ def test_alignment_equals_a_comparison_byte_by_byte(spark, plain, frequent):
         assert r["n_best"] == sum(count[p] == top[p[1]] for p in links) and r["count_sum"] == sum(count[p] for p in links)
 
 
+def test_frequent_pieces_are_encoded_once(plain, monkeypatch):
+    monkeypatch.setattr(token_alignment, "KNOWN_PIECES", 40)
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, \
+            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        aligner = token_alignment.Aligner(a.read(), b.read())
+    encoded, encode = [], aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda pieces: encoded.extend(pieces) or encode(pieces))
+    for i in range(30):
+        texts = [f"the same words, then {i}a {i}b {i}c {i}d {i}e", None, f"same {i} ▁ words" if i % 7 == 6 else "", "words \n"]
+        for text, (n_a, n_b, n_groups, shared, written, links) in zip(texts, aligner.align(texts), strict=True):
+            a, b, groups, pairs = plain(text)
+            assert (n_a, n_b, n_groups, shared) == (len(a), len(b), len(groups), sum(len(x) * len(y) for x, y in groups))
+            assert written == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+            assert sorted(zip((links >> 32).tolist(), (links & 0xFFFFFFFF).tolist())) == sorted(pairs)
+    assert encoded.count(" same") == 1
+
+
 def test_products_of_sparse_matrices():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -6,7 +6,8 @@ Where tokens of both end together, the text falls into groups; the product of th
 tokens by groups holds the pairs within a group. Both are sparse and multiplied row by row.
 
 Neither tokenizer merges across a space or line break that follows another character. A text is
-therefore cut there and each distinct piece is encoded and aligned once per task.
+therefore cut there and each distinct piece is encoded and aligned once per task. What the pieces
+have are rows of sparse matrices too, and a text takes the rows of its pieces.
 
 ``A`` is a byte-level tokenizer of the tokenizers library, ``B`` a SentencePiece model, which
 adds a space before the text. ``A`` reads the text with that space too.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,19 @@ def row_sizes(left: Matrix, right: Matrix) -> np.ndarray:
     return np.diff(right[0])[left[1]]
 
 
+def take_rows(matrix: Matrix, rows: np.ndarray) -> Matrix:
+    """The matrix of these rows, which may repeat."""
+    size = np.diff(matrix[0])[rows]
+    ends = np.append(0, np.cumsum(size))
+    return ends, matrix[1][np.repeat(matrix[0][rows] - ends[:-1], size) + np.arange(ends[-1])]
+
+
+def add_rows(matrices: list[Matrix]) -> Matrix:
+    """The rows of all ``matrices``, one after the other."""
+    sizes = [np.diff(ends) for ends, _ in matrices]
+    return np.append(0, np.cumsum(np.concatenate(sizes))), np.concatenate([columns for _, columns in matrices])
+
+
 def row_products(left: Matrix, right: Matrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each non-zero cell of the product, built row by row.
 
@@ -46,7 +60,7 @@ def row_products(left: Matrix, right: Matrix) -> tuple[np.ndarray, np.ndarray, n
     """
     size = row_sizes(left, right)
     row = np.repeat(np.repeat(np.arange(len(left[0]) - 1), np.diff(left[0])), size)
-    column = right[1][np.repeat(right[0][left[1]] - np.cumsum(size) + size, size) + np.arange(len(row))]
+    column = take_rows(right, left[1])[1]
     first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(column) != 0))[:len(row)])
     return row[first], column[first], np.diff(np.append(first, len(row)))
 
@@ -59,7 +73,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Encode and align pieces of text, remembering up to ``KNOWN_PIECES`` of them."""
+    """Encode and align pieces of text, remembering about ``KNOWN_PIECES`` of them."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -78,17 +92,39 @@ class Aligner:
                          for i, p in enumerate(pieces)]
         self._a_length = np.array([len(a_bytes.get(i, b"")) for i in range(max(a_bytes) + 1)])
         self._b_length = np.array([len(b) for b in self._b_bytes])
-        self._known: dict[str, tuple | None] = {}
+        # How each id is written in a list of groups: first of A's in its group, after another one, first of B's.
+        self._ids = max(len(self._a_length), len(self._b_length))
+        written = np.array([f"{mark}{i}".encode() for mark in ";,|" for i in range(self._ids)])
+        self._letters = written.view(np.uint8).reshape(len(written), -1)
+        self._width = np.count_nonzero(self._letters, axis=1)
+        # Pieces by their row in the matrices, the next row, how often each was taken, and the matrices, in parts while they grow.
+        self._known: dict[str, int] = {}
+        self._next = count()
+        self._taken = np.empty(0, np.int64)
+        none = np.zeros(1, np.int64)
+        self._parts = [(np.empty((0, 4), np.int64), (none, np.empty(0, np.int32)), (none, np.empty(0, np.int64)))]
+
+    def _forget(self) -> None:
+        """Keep the pieces that came more than once since the last time, unless they are most of all."""
+        (counts, tokens, links), = self._parts
+        kept = np.flatnonzero(self._taken > 1)
+        kept = kept[:0] if 2 * len(kept) > KNOWN_PIECES else kept
+        row = np.full(len(counts) + 1, -1)  # the last one stands for pieces without a row
+        row[kept] = np.arange(len(kept))
+        self._known = {p: i for p, i in zip(self._known, row[list(self._known.values())].tolist()) if i >= 0}
+        self._next = count(len(kept))
+        self._taken = np.zeros(len(kept), np.int64)
+        self._parts = [(counts[kept], take_rows(tokens, kept), take_rows(links, kept))]
 
     def _align(self, pieces: list[str]) -> None:
-        """Encode ``pieces`` as one text and keep what each has; None if a piece does not come back as it was."""
+        """Encode ``pieces`` as one text and keep what each has. A piece that does not come back as it was has row -1."""
         text = "".join(pieces)
-        a = np.array(self._a.encode(text, add_special_tokens=False).ids, np.int64)
+        a = np.array(self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         # The line break keeps the model's own space apart from the text.
         b_ids = self._b.encode("\n" + text, num_threads=1)[2:]
         if b"".join(map(self._b_bytes.__getitem__, b_ids)) != text.encode():
             if len(pieces) == 1:
-                self._known[text] = None
+                self._known[text] = -1
             else:
                 self._align(pieces[:len(pieces) // 2])
                 self._align(pieces[len(pieces) // 2:])
@@ -102,20 +138,20 @@ class Aligner:
         ends = np.intersect1d(a_end, b_end, assume_unique=True)
         a_cut, b_cut = (np.append(0, np.searchsorted(e, ends) + 1) for e in (a_end, b_end))
         # Tokens by groups. A group's pairs are only counted: a long one would have very many.
-        a_group = np.repeat(np.arange(len(ends)), np.diff(a_cut))
+        a_group, b_group = (np.repeat(np.arange(len(ends)), np.diff(cut)) for cut in (a_cut, b_cut))
         shared = np.append(0, np.cumsum(row_sizes((np.arange(len(a) + 1), a_group), (b_cut, np.arange(len(b))))))
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b_ids))
-        groups = [f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}" for i, j, k, m in
-                  zip(a_cut.tolist(), a_cut[1:].tolist(), b_cut.tolist(), b_cut[1:].tolist())]
-        links = a[a_at] << 32 | b[b_at]
-        last = np.searchsorted(ends, np.cumsum([len(p.encode()) for p in pieces])) + 1  # groups up to each piece's end
-        g = np.append(0, last)
+        # Each group's tokens of A, then those of B, as places in the table of written ids.
+        tokens = np.empty(len(a) + len(b), np.int32)
+        a_mark, b_mark = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+        a_mark[a_cut[:-1]], b_mark[b_cut[:-1]] = 0, 2
+        tokens[np.arange(len(a)) + b_cut[a_group]] = a + a_mark * self._ids
+        tokens[np.arange(len(b)) + a_cut[b_group + 1]] = b + b_mark * self._ids
+        # Groups, tokens and links up to each piece's end.
+        g = np.append(0, np.searchsorted(ends, np.cumsum([len(p.encode()) for p in pieces])) + 1)
         i, k = a_cut[g], b_cut[g]
-        link, pairs = np.searchsorted(a_at, i).tolist(), shared[i].tolist()
-        g, i, k = g.tolist(), i.tolist(), k.tolist()
-        for n, piece in enumerate(pieces):
-            self._known[piece] = (i[n + 1] - i[n], k[n + 1] - k[n], g[n + 1] - g[n], pairs[n + 1] - pairs[n],
-                                  ";".join(groups[g[n]:g[n + 1]]), links[link[n]:link[n + 1]])
+        self._parts.append((np.diff(np.stack([i, k, g, shared[i]], axis=1), axis=0), (i + k, tokens),
+                            (np.searchsorted(a_at, i), a[a_at] << 32 | b[b_at])))
+        self._known.update(zip(pieces, self._next))
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """For each text: tokens of A and of B, groups, pairs within groups, the groups' text, and the links' id pairs.
@@ -124,7 +160,7 @@ class Aligner:
         """
         split = [PIECES.findall(" " + t) if t else [] for t in texts]
         if len(self._known) > KNOWN_PIECES:
-            self._known.clear()
+            self._forget()
         new = set(chain.from_iterable(split)).difference(self._known)
         blank = {p for p in new if p[-1].isspace()}  # these only end a text, so nothing may follow them
         for piece in blank:
@@ -132,15 +168,23 @@ class Aligner:
         rest = sorted(new - blank)
         for low in range(0, len(rest), JOINED_PIECES):
             self._align(rest[low:low + JOINED_PIECES])
-        out = []
-        for pieces in split:
-            found = [self._known[p] for p in pieces]
-            if not found or None in found:
-                out.append((0, 0, 0, 0, "", np.empty(0, np.int64)))
-                continue
-            a, b, groups, shared, text, links = zip(*found)
-            out.append((sum(a), sum(b), sum(groups), sum(shared), ";".join(text), np.concatenate(links)))
-        return out
+        counts, tokens, links = zip(*self._parts)
+        counts, tokens, links = np.concatenate(counts), add_rows(tokens), add_rows(links)
+        self._parts = [(counts, tokens, links)]
+
+        rows = np.fromiter(map(self._known.__getitem__, chain.from_iterable(split)), np.int64)
+        size = np.array([len(pieces) for pieces in split], np.int64)
+        whole = np.diff(np.append(0, np.cumsum(rows < 0))[np.append(0, np.cumsum(size))]) == 0
+        rows = rows[np.repeat(whole, size)]
+        self._taken = np.bincount(rows, minlength=len(counts)) + np.pad(self._taken, (0, len(counts) - len(self._taken)))
+        ends = np.append(0, np.cumsum(size * whole))
+        sums = np.diff(np.append(np.zeros((1, 4), np.int64), np.cumsum(counts[rows], axis=0), axis=0)[ends], axis=0)
+        (token_ends, tokens), (link_ends, links) = take_rows(tokens, rows), take_rows(links, rows)
+        letters = self._letters[tokens]
+        text = letters[letters != 0].tobytes().decode()
+        at = np.append(0, np.cumsum(self._width[tokens]))[token_ends[ends]].tolist()
+        cut = link_ends[ends].tolist()
+        return [(*n, text[at[i] + 1:at[i + 1]], links[cut[i]:cut[i + 1]]) for i, n in enumerate(sums.tolist())]
 
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups string, "
