@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillspark.operators import reports, scopes
+from tillspark.operators import demand, reports, scopes
 from tillspark.plans import jobs
 from tillspark.sources.tables import Tables
 
@@ -69,6 +70,24 @@ def test_sales_without_a_customer_do_not_meet_in_one_task(spark):
     assert max(Counter(r.task for r in rows if r.id % 4).values()) == 75
 
 
+def test_products_are_paired_in_tasks_that_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(demand, "LINES_PER_TASK", 50, raising=False)
+    lines = Tables(spark, data_dir("sf0.001")).ticket_lines.count()
+    plan = plan_of(jobs.bought_together(spark, data_dir("sf0.001")))
+    fixed = re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert {("sale_id", str(-(-lines // 50))), ("a", str(-(-lines // 50))), ("b", str(-(-lines // 50)))} <= set(fixed)
+
+
+def test_repeated_and_empty_rows_do_not_change_what_is_bought_together(spark):
+    tickets = spark.createDataFrame([(1, "completed"), (1, "completed"), (2, None), (3, "voided"), (None, "completed")], "id long, status string")
+    lines = spark.createDataFrame([(1, 10), (1, 10), (1, 20), (2, 10), (2, 20), (2, 30), (2, None), (2, 99), (3, 10), (3, 30), (None, 10), (None, 30)],
+                                  "sale_id long, item_id long")
+    products = spark.createDataFrame([(10,), (20,), (20,), (30,), (None,)], "id long")
+    rows = demand.bought_together(tickets, lines, products).orderBy("item_id", "rank").collect()
+    assert [tuple(r) for r in rows] == [(10, 1, 20, 2, 1.0), (10, 2, 30, 1, 0.5), (20, 1, 10, 2, 1.0), (20, 2, 30, 1, 0.5),
+                                        (30, 1, 10, 1, 0.5), (30, 2, 20, 1, 0.5)]
+
+
 def test_items_of_all_scopes_are_added_up_where_they_are_repeated(spark, monkeypatch):
     monkeypatch.setattr(scopes, "LINES_PER_TASK", 50, raising=False)
     t = Tables(spark, data_dir("sf0.001"))

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillspark.functions.columns import is_booked, month_start, period_bounds
+from tillspark.functions.distributed import task_count
 
+# Sale lines per task when products are paired: each task sorts and adds up the pairs of about so many lines.
+LINES_PER_TASK = 500_000
 # Months that a forecast averages.
 FORECAST_MONTHS = 6
 
@@ -16,20 +19,22 @@ FORECAST_MONTHS = 6
 def bought_together(tickets: DataFrame, lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The k products that share the largest part of their baskets with each product.
 
-    A basket is the set of known products on a booked ticket. Equal baskets are counted before
-    their products are paired, so common small baskets cost one row each.
+    A basket is the set of known products on a booked ticket. Pairs are added up where their baskets are built. Rows of
+    two or three ids are so narrow that tasks sized by bytes would hold many millions of them, so the number of tasks
+    follows the number of lines.
     """
-    booked = tickets.where(is_booked()).select(F.col("id").alias("sale_id"))
+    tasks = task_count(lines, LINES_PER_TASK)
+    booked = tickets.where(is_booked()).select(F.col("id").alias("sale_id")).repartition(tasks, "sale_id")
     known = lines.select("sale_id", "item_id").join(products.select(F.col("id").alias("item_id")), "item_id", "left_semi")
-    baskets = (known.join(booked, "sale_id", "left_semi").groupBy("sale_id")
-               .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-               .groupBy("items").agg(F.count(F.lit(1)).alias("n")))
-    held = baskets.select(F.explode("items").alias("item"), "n").groupBy("item").agg(F.sum("n").alias("baskets"))
-    pairs = (baskets.select(F.explode("items").alias("a"), "items", "n")
-             .select("a", F.explode(F.filter("items", lambda b: b > F.col("a"))).alias("b"), "n")
-             .groupBy("a", "b").agg(F.sum("n").alias("together")))
-    scored = (pairs.join(held.select(F.col("item").alias("a"), F.col("baskets").alias("_a")), "a")
-              .join(held.select(F.col("item").alias("b"), F.col("baskets").alias("_b")), "b")
+    baskets = (known.repartition(tasks, "sale_id").join(booked, "sale_id").groupBy("sale_id")
+               .agg(F.collect_set("item_id").alias("items")))
+    held = (baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+            .repartition(tasks, "item"))
+    pairs = (baskets.select(F.explode("items").alias("a"), "items")
+             .select("a", F.explode(F.filter("items", lambda b: b > F.col("a"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    scored = (pairs.repartition(tasks, "a").join(held.select(F.col("item").alias("a"), F.col("baskets").alias("_a")), "a")
+              .repartition(tasks, "b").join(held.select(F.col("item").alias("b"), F.col("baskets").alias("_b")), "b")
               .withColumn("score", F.col("together") / (F.col("_a") + F.col("_b") - F.col("together"))))
     both = F.array(F.struct(F.col("a").alias("item_id"), F.col("b").alias("companion_id")),
                    F.struct(F.col("b").alias("item_id"), F.col("a").alias("companion_id")))
