@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +92,31 @@ def test_later_rows_win_and_single_rows_stay_where_they_are(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_restore_deals_keys_and_rows_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(backup, "KEYS_PER_TASK", 100, raising=False)
+    current = spark.range(0, 1000).selectExpr("id", "'old' AS name", "NULL::string AS phone", "NULL::string AS email", "NULL::string AS address",
+                                              "NULL::timestamp AS created_at")
+    incoming = current.where("id < 700").selectExpr("*", "'b1' AS _source_file", "named_struct('f', 'b1', 'b', 0L, 'r', id) AS _order")
+    merged = backup.restore_table(current, incoming, "shoppers")
+    changed = backup.changed_rows(current, merged)
+    assert merged.count() == 1000 and changed.count() == 0
+    assert re.search(r"hashpartitioning\(id#\w+, 7\), REPARTITION_BY_NUM", merged._jdf.queryExecution().executedPlan().toString())
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(_h#\w+, 10\), REPARTITION_BY_NUM", plan)) == 2 and plan.count("hashpartitioning(_h") == 2
+
+
+def test_restore_keeps_rows_without_a_key_and_the_last_of_each_repeated_one(spark):
+    # Backups made up for the test: ids and names that are repeated or NULL.
+    current = spark.createDataFrame([(1, "Drinks"), (None, "Food"), (3, None), (4, "Gifts")], SCHEMAS["categories"])
+    rows = [(1, "Tea"), (1, "Tea"), (None, "Gifts"), (None, None), (None, None), (5, None), (6, "Tea"), (7, "Cake"), (7, "Pie")]
+    incoming = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "id long, name string, r long").selectExpr(
+        "id", "name", "'b1' AS _source_file", "named_struct('f', 'b1', 'b', 0L, 'r', r) AS _order")
+    merged = backup.restore_table(current, incoming, "categories")
+    assert Counter(map(tuple, merged.collect())) == Counter(
+        [(None, "Food"), (3, None), (None, "Gifts"), (None, None), (None, None), (5, None), (6, "Tea"), (7, "Pie")])
+    assert backup.changed_rows(current, merged).count() == 6
+
+
 def test_backup_files_are_compressed_and_cut(spark, monkeypatch):
     monkeypatch.setattr(backup, "ROWS_PER_FILE", 300, raising=False)
     folder = tempfile.mkdtemp(prefix="backups-")

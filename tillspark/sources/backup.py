backup_restore: keys are dealt out by their number and compared without file names

Symptom: backup_restore spills to disk while it looks for keys that came more than once in the backups.
Evidence: On 15 million lines and 5 million tickets it spilled 445 MB, all of it in a sort of every key with its position, which holds a file name; one task held 470 MB.
Fix: Only keys are counted, in one task per 500,000 of them, and positions are read only for keys that came more than once. The same keys decide which current rows stay.
Effect: at 1 GB of input CPU 2044 -> 1848 s, shuffle 4.81 -> 4.18 GB, spill 0.23 -> 0.00 GB, read 11.93 -> 10.97 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 906 -> 194 MB; at 6 GB of input CPU 9712 -> 9482 s, shuffle 30.54 -> 26.96 GB, spill 8.07 -> 2.46 GB, read 71.66 -> 65.90 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 1174 -> 973 MB; with hot keys, at 1 GB of input CPU 2276 -> 1723 s, shuffle 4.79 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 10.87 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 906 -> 194 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tillspark.functions.distributed import write_once
+from tillspark.functions.distributed import task_count, write_once
 from tillspark.session import is_missing_path
 from tillspark.sources.tables import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, UNIQUE_NAMES, broadcast_if_small
 
@@ -25,6 +25,8 @@ SECRET_COLUMNS = ("password", "password_hash", "secret", "token")
 CORRUPT = "_corrupt_record"
 # A gzipped file is read by one task, so a backup is cut into files of at most this many rows.
 ROWS_PER_FILE = 1_000_000
+# Keys or row hashes that a task holds in memory to find those that are there more than once.
+KEYS_PER_TASK = 500_000
 # Timestamps keep microseconds and their UTC offset in a backup.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -125,15 +127,18 @@ def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str
     """
     keys = [PRIMARY_KEYS[name]] + ([UNIQUE_NAMES[name]] if name in UNIQUE_NAMES else [])
     cols = SCHEMAS[name].names
-    kept = incoming
+    kept, taken = incoming, {}
     for key in keys:
-        # The latest position per key, by an aggregate that combines on the map
-        # side, so a key repeated many times is never gathered into one task.
-        # Only keys that came more than once need the look, so rows of a single
-        # backup are not shuffled whole.
-        latest = write_once(incoming.where(F.col(key).isNotNull()).groupBy(key)
-                            .agg(F.max("_order").alias("_latest"), F.count(F.lit(1)).alias("_copies"))
-                            .where("_copies > 1").drop("_copies"), "repeated-keys")
+        # Keys alone are narrow, so they are read from the backup once and dealt out by their number.
+        found = write_once(incoming.where(F.col(key).isNotNull()).select(key), "incoming-keys")
+        taken[key] = found.repartition(task_count(found, KEYS_PER_TASK), key)
+        repeated = write_once(taken[key].groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+        if repeated.isEmpty():
+            continue
+        # Positions hold a file name, so only those of keys that came more than once are compared. The aggregate
+        # combines on the map side, so a key repeated many times is never gathered into one task.
+        latest = write_once(incoming.join(broadcast_if_small(repeated), key, "left_semi").groupBy(key)
+                            .agg(F.max("_order").alias("_latest")), "latest-positions")
         kept = (kept.join(broadcast_if_small(latest), key, "left")
                 .where(F.col("_latest").isNull() | (F.col("_order") == F.col("_latest"))).drop("_latest"))
     kept = kept.select(*cols)
@@ -141,8 +146,7 @@ def restore_table(current: DataFrame, incoming: DataFrame, name: str, mode: str
         return kept
     survivors = current.select(*cols)
     for key in keys:
-        taken = incoming.where(F.col(key).isNotNull()).select(key).distinct()
-        survivors = survivors.join(taken, key, "left_anti")
+        survivors = survivors.join(taken[key], key, "left_anti")
     return survivors.unionByName(kept).select(*cols)
 
 
@@ -163,7 +167,9 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of ``after`` with no identical row in ``before`` (NULL equals NULL, NaN equals NaN).
 
     Rows are compared by a 64-bit hash of all columns, as multisets, so only
-    eight bytes per row are shuffled instead of whole rows.
+    eight bytes per row are shuffled instead of whole rows. Most hashes come
+    once in a table, so they are dealt out by their number before they are counted.
     """
     cols = before.columns
-    return _row_hash(after, cols).exceptAll(_row_hash(before, cols))
+    tasks = task_count(after, KEYS_PER_TASK)
+    return _row_hash(after, cols).repartition(tasks, "_h").exceptAll(_row_hash(before, cols).repartition(tasks, "_h"))
