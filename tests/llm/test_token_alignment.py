@@ -96,6 +96,13 @@ def test_products_of_sparse_matrices():
         assert [tuple(x) for x in np.argwhere(dense)] == list(zip(row, column)) and dense[row, column].tolist() == value.tolist()
 
 
+@pytest.mark.parametrize("most, least", [(0, 1024), (1, 8), (3, 8), (4, 4), (5, 2), (6, 1), (100, 1)])
+def test_as_many_frequent_pairs_as_allowed_are_set_apart(spark, most, least):
+    pairs = spark.createDataFrame([(n,) for n in (1, 3, 4, 5, 7, 1000)], "count long")
+    got = token_alignment._least_count(pairs, most)
+    assert got == least and pairs.where(f"count >= {got}").count() <= most
+
+
 def test_no_rows_and_no_texts(spark):
     assert token_alignment.score_links(token_alignment.align_tokens(spark.createDataFrame([], DOCS))).count() == 0
     bare = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")

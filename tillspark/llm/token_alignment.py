@@ -225,17 +225,24 @@ def align_tokens(docs: DataFrame, tokenizer_file: str | None = None, model_file:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).mapInArrow(align, ALIGNED)
 
 
+def _least_count(pairs: DataFrame, most: int) -> int:
+    """The least power of two that at most ``most`` of ``pairs`` reach with their ``count``."""
+    digits = F.length(F.bin("count"))
+    sizes = dict(pairs.groupBy(digits.alias("digits")).agg(F.count(F.lit(1))).collect())  # 63 rows at most
+    return next(2 ** d for d in range(64) if sum(n for digits, n in sizes.items() if digits > d) <= most)
+
+
 def score_links(aligned: DataFrame, frequent: int = FREQUENT_PAIRS) -> DataFrame:
     """Replace ``links`` by how well all texts together support them.
 
     A pair's count is how many links hold it in all texts. ``count_sum`` adds up the counts over a row's links, ``n_best``
-    counts the links whose pair is its B token's most frequent one, ties included. Pairs with at least one in ``frequent``
-    of all links, of which there are at most ``frequent``, are broadcast; the others are shuffled.
+    counts the links whose pair is its B token's most frequent one, ties included. The most frequent pairs, at most
+    ``frequent``, are broadcast; the links of the others are shuffled.
     """
     rows = stage(aligned.withColumn("_row", F.monotonically_increasing_id()), "token-links")
     each = rows.select("_row", F.inline("links"))
     pairs = stage(each.groupBy("a", "b").agg(F.sum("n").alias("count")), "token-pairs")
-    least = pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0] / frequent
+    least = _least_count(pairs, frequent)
     top = pairs.groupBy("b").agg(F.max("count").alias("top"))
     counts = pairs.join(top, "b").select("a", "b", "count", (F.col("count") == F.col("top")).alias("best"))
     common = F.broadcast(counts.where(F.col("count") >= least))
